@@ -85,7 +85,7 @@ def norm_city(raw) -> Column:
 
 def _date_or_null(year: Column, month: Column, day: Column) -> Column:
     """ISO date text if year-month-day exists, else null."""
-    parsed = F.try_to_date(F.concat_ws("-", year, month, day), F.lit("yyyy-M-d"))
+    parsed = F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-M-d")
     return F.date_format(parsed, "yyyy-MM-dd")
 
 

@@ -49,7 +49,9 @@ def _first_holder(records: DataFrame, keys: list[str], name: str,
                   cond: Column, extra: list[str] = ()) -> DataFrame:
     """Per key: the earliest record (as a struct led by o) and the row count."""
     first = F.min(F.struct("o", *NATURAL_KEY, *extra)).alias(name)
-    return records.filter(cond).groupBy(*keys).agg(first, F.count(F.lit(1)).alias("_n"))
+    # Checkpointed: read by the hot-key probe and by the join.
+    return (records.filter(cond).groupBy(*keys)
+            .agg(first, F.count(F.lit(1)).alias("_n")).checkpoint(eager=True))
 
 
 def match_edges(records: DataFrame, max_hot: int = 1024) -> DataFrame:
@@ -71,7 +73,7 @@ def match_edges(records: DataFrame, max_hot: int = 1024) -> DataFrame:
     rank, o = F.col("rank"), F.col("o")
     m1a = rank.isin(1, 2) & F.coalesce(F.col("fe.o") < o, F.lit(False))
     m1b = rank.isin(1, 3) & ~m1a & F.coalesce(F.col("fp.o") < o, F.lit(False))
-    out = out.withColumn("_m1a", m1a).withColumn("_m1b", m1b)
+    out = out.withColumn("_m1a", m1a).withColumn("_m1b", m1b).checkpoint(eager=True)
     may_create = ~F.col("_m1a") & ~F.col("_m1b")
     k_ok = (F.col("kn") != "") & (F.col("kc") != "")
 

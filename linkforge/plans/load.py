@@ -27,27 +27,28 @@ SOURCE_NAMES = [name for name, _ in SOURCES]
 class Load:
     """All tables of one load over the landed lines of ``tables_dir``.
 
-    ``landed_before`` limits the load to deliveries that landed before
-    that instant (UTC), which gives the state of an earlier load.
+    ``landed_before`` (or any ``landed_filter`` on ``landed_at``) limits the
+    load to some deliveries, which gives the state of an earlier load.
+    ``staged`` replaces the staging step with given staging tables, e.g.
+    the result of merging a new delivery into a previous load.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str,
+    def __init__(self, spark: SparkSession, tables_dir: str | None,
                  landed_before: datetime | str | None = None, max_hot: int = 1024,
-                 lines: dict[str, DataFrame] | None = None):
+                 landed_filter: Column | None = None,
+                 staged: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.max_hot = max_hot
-        self._landed_filter: Column | None = None
+        self._landed_filter = landed_filter
         if landed_before is not None:
             self._landed_filter = F.col("landed_at") < F.lit(landed_before).cast("timestamp")
-        self._lines = lines
+        if staged is not None:
+            self.__dict__["staged"] = staged
         checkpoint_dir(spark)
 
     # -- staging -----------------------------------------------------------
     def lines(self, source: str) -> DataFrame:
-        if self._lines is not None:
-            df = self._lines[source]
-            return df if self._landed_filter is None else df.filter(self._landed_filter)
         return read_lines(self.spark, self.tables_dir, source, self._landed_filter)
 
     @cached_property

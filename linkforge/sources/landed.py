@@ -37,6 +37,20 @@ def read_lines(spark: SparkSession, tables_dir: str, source_system: str,
     return df
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table of the input folder as a file stream (new files are new rows).
+
+    The table may be one Parquet file or a folder of files; a glob on its
+    name covers both, with the input folder as the base path.
+    """
+    schema = read_table(spark, tables_dir, name).schema
+    reader = spark.readStream.schema(schema).option("basePath", tables_dir)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(os.path.join(tables_dir, f"{name}.[p]arquet"))
+
+
 def current_lines(lines: DataFrame) -> DataFrame:
     """The current version of every (file_name, line_no): the row of the
     latest delivery. Exact repeats of a delivery collapse to one row.
