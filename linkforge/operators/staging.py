@@ -42,7 +42,7 @@ def _is_blank_row(fields: Column) -> Column:
 def classify_lines(current: DataFrame, source_system: str) -> DataFrame:
     """Parse current lines (header line 1 excluded) and tag their issue."""
     parsed = (current.filter(F.col("line_no") > 1)
-              .withColumn("fields", split_fields(clean_line(F.col("line")))))
+              .withColumn("fields", split_fields(clean_line(F.coalesce("line", F.lit(""))))))
     blank = _is_blank_row(F.col("fields"))
     f0, f1 = field(F.col("fields"), 0), field(F.col("fields"), 1)
     if source_system == "cbnexus":
@@ -72,7 +72,7 @@ def staged_rows(classified: DataFrame, source_system: str,
                              | (F.col("issue_type") == "COLUMN_SHIFT"))
     fields = F.col("fields")
     if source_system == "gig_workers":
-        shifted = F.col("issue_type") == "COLUMN_SHIFT"
+        shifted = F.coalesce(F.col("issue_type") == "COLUMN_SHIFT", F.lit(False))
         payload = [
             F.when(shifted, field(fields, SHIFTED_GIG_ORDER.index(n)))
              .otherwise(field(fields, i)).alias(n)
