@@ -53,9 +53,16 @@ def _unify(staged: dict[str, DataFrame]) -> DataFrame:
     return a.unionByName(b).unionByName(c)
 
 
-def build_records(staged: dict[str, DataFrame]) -> DataFrame:
+def build_records(staged: dict[str, DataFrame],
+                  files: DataFrame | None = None) -> DataFrame:
     """Normalized records of all sources with global order ``o``, checkpointed
-    and hash-partitioned on ``o``."""
+    and hash-partitioned on ``o``.
+
+    ``files`` (rank, source_file) may list more files than hold staged rows;
+    only the order of the files matters. Taken from the landed file names it
+    costs a scan of one dictionary-encoded column instead of a second pass
+    over the parsed lines.
+    """
     u = _unify(staged)
     name, city = norm_name("name_raw"), norm_city("city_raw")
     u = u.select(
@@ -69,7 +76,9 @@ def build_records(staged: dict[str, DataFrame]) -> DataFrame:
         *_PROFILE_INPUTS)
     u = u.withColumn("kn", F.lower("name")).withColumn("kc", F.lower("city"))
 
-    files = u.select("rank", "source_file").distinct()
+    if files is None:
+        files = u.select("rank", "source_file")
+    files = files.distinct()
     file_idx, n_files = with_position(files, ["rank", "source_file"], "file_idx")
     file_idx = F.broadcast(file_idx) if n_files <= BROADCAST_MAX_ROWS else file_idx
     line = F.col("line_number").cast("bigint") + F.lit(1 << 31)

@@ -36,6 +36,7 @@ CREATING_RULES = [RULE_INITIAL, RULE_CONFLICT]
 CONFIDENCES = ["HIGH_CONFIDENCE", "MEDIUM_CONFIDENCE", "MANUAL_REVIEW"]
 
 NATURAL_KEY = ["source_system", "source_file", "line_number"]
+MATCH_KEYS = ["e", "p", "kn", "kc"]
 
 
 def confidence(rule: Column) -> Column:
@@ -59,9 +60,13 @@ def match_edges(records: DataFrame, max_hot: int = 1024) -> DataFrame:
 
     ``records`` needs: o, rank, natural key, e (email, '' if none or
     source 3), p (phone, '' if none or source 2), kn/kc (lower-case name and
-    city). Adds: parent (struct of o and natural key), match_rule_applied,
-    cand_email / cand_phone (values of the name+city candidate).
+    city). Returns these columns plus parent (struct of o and natural key),
+    match_rule_applied, cand_email / cand_phone (values of the name+city
+    candidate); other columns of ``records`` are not carried.
     """
+    # Only the match keys travel through the shuffles; the wide payload
+    # (raw content, skills, profile inputs) is joined back once by ``o``.
+    records = records.select("o", "rank", *NATURAL_KEY, *MATCH_KEYS)
     e_ok, p_ok = F.col("e") != "", F.col("p") != ""
     by_email = _first_holder(records, ["e"], "fe", e_ok)
     out = attach_per_key(records, by_email.drop("_n"), ["e"], usable=e_ok,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkforge.operators import canonical
 from linkforge.operators.records import build_records
-from linkforge.operators.resolve import assign_persons, match_edges
+from linkforge.operators.resolve import MATCH_KEYS, NATURAL_KEY, assign_persons, match_edges
 from linkforge.operators.staging import classify_lines, quarantine_rows, staged_rows
 from linkforge.session import checkpoint_dir
 from linkforge.sources.landed import SOURCES, current_lines, read_lines
@@ -73,9 +73,19 @@ class Load:
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
     # -- resolution --------------------------------------------------------
+    @cached_property
+    def files(self) -> DataFrame | None:
+        """(rank, source_file) of every landed file, or None for given staging tables."""
+        if self.tables_dir is None:
+            return None
+        parts = [self.lines(s).select(F.lit(i + 1).alias("rank"),
+                                      F.col("file_name").alias("source_file"))
+                 for i, s in enumerate(SOURCE_NAMES)]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
     @cached_property
     def records(self) -> DataFrame:
-        return build_records(self.staged)
+        return build_records(self.staged, self.files)
 
     @cached_property
     def edges(self) -> DataFrame:
@@ -84,7 +94,8 @@ class Load:
     @cached_property
     def _resolved(self) -> tuple[DataFrame, int]:
         resolved, n = assign_persons(self.edges, self.max_hot)
-        return resolved.checkpoint(eager=True), n
+        payload = self.records.drop("rank", *NATURAL_KEY, *MATCH_KEYS)
+        return resolved.join(payload, "o").checkpoint(eager=True), n
 
     @property
     def resolved(self) -> DataFrame:
