@@ -609,6 +609,138 @@ SELECT source_system, coalesce(current_lines, 0) AS current_lines,
 FROM src LEFT JOIN lines_n USING (source_system) LEFT JOIN q_n USING (source_system)
      LEFT JOIN r_n USING (source_system)"""
 
+
+# Model replies: fence removed, JSON object test, category and confidence
+# checks, the person of the record each reply was made for, and the reason a
+# reply cannot be used (null for usable replies).
+_NUMBER_TYPES = "('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT', 'INTEGER')"
+_REPLIES = f"""
+reply_text AS (
+    SELECT r.*, {_strip("coalesce(body, '')")} AS b0 FROM classifier_replies r
+),
+unfenced AS (
+    SELECT *, CASE WHEN regexp_matches(b0, '(?s)^```(?:json)?{_WS}*(.*?){_WS}*```$')
+                   THEN regexp_extract(b0, '(?s)^```(?:json)?{_WS}*(.*?){_WS}*```$', 1)
+                   ELSE b0 END AS u
+    FROM reply_text
+),
+objects AS (
+    SELECT *, CASE WHEN json_valid(u) AND json_type(u) = 'OBJECT' THEN u END AS obj
+    FROM unfenced
+),
+judged AS (
+    SELECT *, obj IS NOT NULL AS is_object,
+           lower({_strip("(obj ->> 'category')")}) AS category,
+           CASE WHEN json_type(obj, '$.confidence') IN {_NUMBER_TYPES}
+                    THEN TRY_CAST(obj ->> 'confidence' AS DOUBLE)
+                WHEN json_type(obj, '$.confidence') = 'VARCHAR'
+                     AND regexp_full_match(obj ->> 'confidence', '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+                    THEN TRY_CAST(obj ->> 'confidence' AS DOUBLE) END AS confidence,
+           obj ->> 'reason' AS reason
+    FROM objects
+),
+mapped_replies AS (
+    SELECT j.*, r.person_id,
+        CASE WHEN r.person_id IS NULL THEN 'unknown_record'
+             WHEN body IS NULL OR b0 = '' THEN 'empty'
+             WHEN NOT is_object THEN 'not_json'
+             WHEN coalesce(category NOT IN ('automation-heavy', 'web-dev', 'data', 'backend',
+                                            'ai-ml', 'full-stack', 'other'), true)
+                 THEN 'bad_category'
+             WHEN NOT coalesce(confidence BETWEEN 0 AND 1, false) THEN 'bad_confidence'
+        END AS reason_code
+    FROM judged j LEFT JOIN resolved r ON r.source_system = j.source_system
+         AND r.source_file = j.file_name AND r.line_number = j.line_no
+),
+classifications AS (
+    SELECT person_id, category, confidence, reason, model FROM mapped_replies
+    WHERE reason_code IS NULL
+    QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY replied_at DESC, reply_id DESC) = 1
+)"""
+
+_WITH_REPLIES = f"{_WITH_RESOLVED},{_REPLIES}"
+
+CLASSIFICATION_UPSERT = f"{_WITH_REPLIES}\nSELECT * FROM classifications"
+
+REJECTED_REPLIES = (f"{_WITH_REPLIES}\nSELECT reply_id, source_system, file_name, line_no, "
+                    "reason_code AS reason FROM mapped_replies WHERE reason_code IS NOT NULL")
+
+CATEGORY_SUMMARY = (f"{_WITH_REPLIES}\nSELECT category, model, count(*) AS persons, "
+                    "avg(confidence) AS mean_confidence FROM classifications "
+                    "GROUP BY category, model")
+
+PENDING_WORKLIST = f"""{_WITH_REPLIES},{_SKILL_ROWS}
+SELECT p.person_id, p.canonical_name,
+       coalesce((SELECT string_agg(DISTINCT s.skill_name, ', ' ORDER BY s.skill_name)
+                 FROM skill_rows s WHERE s.person_id = p.person_id), '') AS skills
+FROM persons p WHERE p.person_id NOT IN (SELECT person_id FROM classifications)"""
+
+IDENTITY_LOOKUP = f"""{_WITH_RESOLVED},
+uploads AS (
+    SELECT upload_id, {_strip("coalesce(entered_name, '')")} = '' AS no_name,
+           {_phone('entered_phone')} AS phone
+    FROM audio_uploads
+),
+listed AS (
+    SELECT p AS phone, count(DISTINCT person_id) AS n, min(person_id) AS pid
+    FROM resolved WHERE p <> '' GROUP BY p
+),
+primaries AS (
+    SELECT primary_phone AS phone, count(*) AS n, min(person_id) AS pid
+    FROM persons WHERE primary_phone <> '' GROUP BY primary_phone
+),
+counted AS (
+    SELECT u.*, CASE WHEN l.n IS NOT NULL THEN l.n ELSE coalesce(pr.n, 0) END AS n,
+           CASE WHEN l.n IS NOT NULL THEN l.pid ELSE pr.pid END AS pid
+    FROM uploads u LEFT JOIN listed l ON l.phone = u.phone
+         LEFT JOIN primaries pr ON pr.phone = u.phone
+)
+SELECT upload_id, phone,
+       CASE WHEN no_name THEN 'empty_name' WHEN phone = '' THEN 'invalid_phone'
+            WHEN n = 0 THEN 'not_found' WHEN n = 1 THEN 'found' ELSE 'ambiguous' END AS status,
+       CAST(CASE WHEN no_name OR phone = '' THEN 0 ELSE n END AS INTEGER) AS candidates,
+       CASE WHEN NOT no_name AND phone <> '' AND n = 1 THEN pid END AS person_id
+FROM counted"""
+
+INCREMENTAL_INGEST_STREAM = f"""WITH {CLASSIFIED_LINES}
+SELECT source_system, source_file, line_number, raw_line_content, landed_at
+FROM classified WHERE issue_type IS NULL OR issue_type = 'COLUMN_SHIFT'"""
+
+_CUTOFF = "TIMESTAMPTZ '2026-07-01 00:00:00+00'"
+
+
+def _staged_common(name: str, landed: str) -> str:
+    """Staged rows (common columns) built only from lines landed as ``landed`` says."""
+    body = CLASSIFIED_LINES.replace("\nlines AS (", f"\nlines_{name} AS (")
+    for t in ("applicant_lines", "gig_lines", "contact_lines"):
+        body = body.replace(f"FROM {t}", f"FROM {t} WHERE landed_at {landed}")
+    for cte in ("cur", "parsed", "classified"):
+        body = body.replace(f"\n{cte} AS (", f"\n{cte}_{name} AS (")
+    body = (body.replace("FROM lines GROUP", f"FROM lines_{name} GROUP")
+            .replace("FROM cur WHERE", f"FROM cur_{name} WHERE")
+            .replace("FROM parsed\n", f"FROM parsed_{name}\n"))
+    return (f"{body},\nstaged_{name} AS (SELECT source_system, source_file, line_number, "
+            f"raw_line_content FROM classified_{name} "
+            "WHERE issue_type IS NULL OR issue_type = 'COLUMN_SHIFT')")
+
+
+STAGING_UPSERT_DELTA = f"""WITH {_staged_common('old', '< ' + _CUTOFF)},
+{_staged_common('new', '>= ' + _CUTOFF)}
+SELECT n.source_system, n.source_file, n.line_number,
+       CASE WHEN o.line_number IS NULL THEN 'insert'
+            WHEN o.raw_line_content <> n.raw_line_content THEN 'update'
+            ELSE 'unchanged' END AS action,
+       o.raw_line_content AS old_content, n.raw_line_content AS new_content
+FROM staged_new n LEFT JOIN staged_old o USING (source_system, source_file, line_number)"""
+
+LOAD_AND_RESOLVE = f"""{_WITH_RESOLVED},{_QUARANTINE}
+SELECT (SELECT count(*) FROM resolved) AS total_raw_records,
+       (SELECT count(*) FROM quarantine) AS quarantined_records,
+       (SELECT count(*) FROM persons) AS total_canonical_persons,
+       (SELECT count(*) FROM resolved) AS total_source_mappings,
+       (SELECT count(*) FROM resolved
+        WHERE match_rule_applied = 'RULE_3A_CONFLICT_SEPARATE_PROFILE') AS total_conflicts"""
+
 # Query name -> statement, for the queries whose rows are fully stated above.
 STATEMENTS = {
     "stage_applicants": STAGE_APPLICANTS,
@@ -650,4 +782,15 @@ STATEMENTS = {
     "source_reconciliation": SOURCE_RECONCILIATION,
     "delivery_history": DELIVERY_HISTORY,
     "load_summary": LOAD_SUMMARY,
+    "classification_upsert": CLASSIFICATION_UPSERT,
+    "classification_stream": CLASSIFICATION_UPSERT,
+    "rejected_replies": REJECTED_REPLIES,
+    "category_summary": CATEGORY_SUMMARY,
+    "pending_worklist": PENDING_WORKLIST,
+    "identity_lookup": IDENTITY_LOOKUP,
+    "lookup_stream": IDENTITY_LOOKUP,
+    "incremental_ingest_stream": INCREMENTAL_INGEST_STREAM,
+    "incremental_resolve": PERSON_SOURCE_MAPPINGS,
+    "staging_upsert_delta": STAGING_UPSERT_DELTA,
+    "load_and_resolve": LOAD_AND_RESOLVE,
 }
