@@ -12,6 +12,8 @@ formatting, so every constant is a complete, self-contained statement.
 
 from __future__ import annotations
 
+import re
+
 # Unicode white space: the characters Python's str.isspace accepts.
 _WS = (r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
        r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
@@ -372,8 +374,8 @@ skill_rows AS (
 CANDIDATE_SKILLS = (f"{_WITH_RESOLVED},{_SKILL_ROWS}\n"
                     "SELECT DISTINCT person_id, skill_name, source_system FROM skill_rows")
 
-CANDIDATE_PROFILES = f"""{_WITH_RESOLVED},
-a AS (
+_PROFILES = f"""
+prof_naukri AS (
     SELECT r.person_id,
            arg_max_null({_decimal('s.raw_total_experience')}, r.o)
                FILTER (WHERE s.raw_total_experience <> '') AS experience_years,
@@ -382,7 +384,7 @@ a AS (
     FROM resolved r JOIN stage_naukri s USING (source_system, source_file, line_number)
     GROUP BY r.person_id
 ),
-g AS (
+prof_gig AS (
     SELECT r.person_id,
            arg_max({_rate('s.raw_rate', 'hourly')}, r.o)
                FILTER (WHERE {_rate('s.raw_rate', 'hourly')} <> 0) AS hourly_rate_inr,
@@ -392,18 +394,22 @@ g AS (
     FROM resolved r JOIN stage_gig s USING (source_system, source_file, line_number)
     GROUP BY r.person_id
 ),
-c AS (
+prof_contacts AS (
     SELECT r.person_id, arg_max({_verified('s.raw_verified')}, r.o) AS is_verified,
            arg_max({_integer('s.raw_projects_completed')}, r.o)
                FILTER (WHERE {_integer('s.raw_projects_completed')} IS NOT NULL)
                AS projects_completed
     FROM resolved r JOIN stage_contacts s USING (source_system, source_file, line_number)
     GROUP BY r.person_id
-)
-SELECT p.person_id, a.experience_years, a.expected_ctc_lpa, g.hourly_rate_inr,
-       g.monthly_rate_inr, g.status, c.is_verified, c.projects_completed
-FROM persons p LEFT JOIN a USING (person_id) LEFT JOIN g USING (person_id)
-     LEFT JOIN c USING (person_id)"""
+),
+profiles AS (
+    SELECT p.person_id, a.experience_years, a.expected_ctc_lpa, g.hourly_rate_inr,
+           g.monthly_rate_inr, g.status, c.is_verified, c.projects_completed
+    FROM persons p LEFT JOIN prof_naukri a USING (person_id)
+         LEFT JOIN prof_gig g USING (person_id) LEFT JOIN prof_contacts c USING (person_id)
+)"""
+
+CANDIDATE_PROFILES = f"{_WITH_RESOLVED},{_PROFILES}\nSELECT * FROM profiles"
 
 ENTITY_CONFLICTS = f"""{_WITH_RESOLVED}
 SELECT r.person_id,
@@ -741,6 +747,61 @@ SELECT (SELECT count(*) FROM resolved) AS total_raw_records,
        (SELECT count(*) FROM resolved
         WHERE match_rule_applied = 'RULE_3A_CONFLICT_SEPARATE_PROFILE') AS total_conflicts"""
 
+
+_CHAIN_NAMES = ["lines", "cur", "parsed", "classified", "stage_naukri", "stage_gig",
+                "stage_contacts", "records", "first_email", "first_phone", "tiered",
+                "first_key", "edges", "parents", "walk", "roots", "person_ids", "resolved",
+                "persons", "prof_naukri", "prof_gig", "prof_contacts", "profiles"]
+
+
+def _run(name: str, landed: str) -> str:
+    """The staging, resolution and profile expressions over the lines landed as
+    ``landed`` says, with every expression name suffixed by ``name``."""
+    text = f"{CLASSIFIED_LINES},{_STAGED},{_RESOLVED},{_PROFILES}"
+    for t in ("applicant_lines", "gig_lines", "contact_lines"):
+        text = text.replace(f"FROM {t}", f"FROM {t} WHERE landed_at {landed}")
+    return re.sub(r"\b(" + "|".join(_CHAIN_NAMES) + r")\b", rf"\1_{name}", text)
+
+
+def _root_keyed(name: str) -> str:
+    return f"""
+keyed_{name} AS (
+    SELECT r.source_system, r.source_file, r.line_number, r.match_rule_applied, r.person_id,
+           root.source_system || '|' || root.source_file || '|' || CAST(root.line_number AS VARCHAR)
+               AS root_key
+    FROM resolved_{name} r JOIN records_{name} root ON root.o = r.root_o
+)"""
+
+
+_TWO_RUNS = (f"WITH RECURSIVE {_run('a', '< ' + _CUTOFF)},{_run('b', 'IS NOT NULL')},"
+             f"{_root_keyed('a')},{_root_keyed('b')}")
+
+REASSIGNED_RECORDS = f"""{_TWO_RUNS}
+SELECT b.source_system, b.source_file, b.line_number AS source_line_number,
+       a.root_key AS old_root, b.root_key AS new_root,
+       a.match_rule_applied AS old_rule, b.match_rule_applied AS new_rule
+FROM keyed_a a JOIN keyed_b b USING (source_system, source_file, line_number)
+WHERE a.root_key <> b.root_key OR a.match_rule_applied <> b.match_rule_applied"""
+
+PROFILE_UPSERT_DELTA = f"""{_TWO_RUNS},
+prof_a AS (SELECT DISTINCT k.root_key, p.* EXCLUDE (person_id)
+           FROM profiles_a p JOIN keyed_a k USING (person_id)),
+prof_b AS (SELECT DISTINCT k.root_key, p.* EXCLUDE (person_id)
+           FROM profiles_b p JOIN keyed_b k USING (person_id))
+SELECT b.root_key,
+       CASE WHEN a.root_key IS NULL THEN 'insert' ELSE 'update' END AS action,
+       b.experience_years, b.expected_ctc_lpa, b.hourly_rate_inr, b.monthly_rate_inr,
+       b.status, b.is_verified, b.projects_completed
+FROM prof_b b LEFT JOIN prof_a a USING (root_key)
+WHERE a.root_key IS NULL
+   OR a.experience_years IS DISTINCT FROM b.experience_years
+   OR a.expected_ctc_lpa IS DISTINCT FROM b.expected_ctc_lpa
+   OR a.hourly_rate_inr IS DISTINCT FROM b.hourly_rate_inr
+   OR a.monthly_rate_inr IS DISTINCT FROM b.monthly_rate_inr
+   OR a.status IS DISTINCT FROM b.status
+   OR a.is_verified IS DISTINCT FROM b.is_verified
+   OR a.projects_completed IS DISTINCT FROM b.projects_completed"""
+
 # Query name -> statement, for the queries whose rows are fully stated above.
 STATEMENTS = {
     "stage_applicants": STAGE_APPLICANTS,
@@ -793,4 +854,6 @@ STATEMENTS = {
     "incremental_resolve": PERSON_SOURCE_MAPPINGS,
     "staging_upsert_delta": STAGING_UPSERT_DELTA,
     "load_and_resolve": LOAD_AND_RESOLVE,
+    "reassigned_records": REASSIGNED_RECORDS,
+    "profile_upsert_delta": PROFILE_UPSERT_DELTA,
 }
