@@ -108,26 +108,34 @@ def match_edges(records: DataFrame, max_hot: int = 1024) -> DataFrame:
             .drop("fe", "fp", "fc", "_cand", "_m1a", "_m1b"))
 
 
-def follow_to_root(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def follow_to_root(edges: DataFrame, max_rounds: int = 64,
+                   max_hot: int = 1024) -> DataFrame:
     """(o, parent_o) -> (o, root): pointer jumping until every pointer is a root.
 
     Each round doubles the distance a pointer covers (ptr = ptr(ptr)), so the
-    number of rounds grows with log2 of the longest chain. Every round is
+    number of rounds grows with log2 of the longest chain. A row is settled
+    once its pointer is a root (``done``); settled rows never join again, so
+    the many records of a hot person drop out after their first step. The
+    step itself is a skew-safe attach: a pointer target shared by a large
+    share of the active rows is joined by broadcast. Every round is
     checkpointed, which cuts the lineage and survives executor loss; one
     small action per round tests for the fixed point.
     """
-    cur = edges.select("o", F.col("parent_o").alias("ptr")).repartition("o") \
-        .checkpoint(eager=True)
+    cur = (edges.select("o", F.col("parent_o").alias("ptr"))
+           .withColumn("done", F.col("ptr") == F.col("o"))
+           .repartition("o").checkpoint(eager=True))
     for _ in range(max_rounds):
-        a, b = cur.alias("a"), cur.alias("b")
-        nxt = (a.join(b, F.col("a.ptr") == F.col("b.o"), "left")
-               .select(F.col("a.o").alias("o"),
-                       F.coalesce(F.col("b.ptr"), F.col("a.ptr")).alias("ptr"),
-                       F.coalesce(F.col("b.ptr") != F.col("a.ptr"), F.lit(False)).alias("_moved"))
-               .checkpoint(eager=True))
-        if nxt.filter("_moved").isEmpty():
-            return nxt.select("o", F.col("ptr").alias("root"))
-        cur = nxt.drop("_moved")
+        active = cur.filter(~F.col("done"))
+        n_active = active.count()
+        if n_active == 0:
+            return cur.select("o", F.col("ptr").alias("root"))
+        nodes = cur.select(F.col("o").alias("ptr"), F.col("ptr").alias("_next"),
+                           F.col("done").alias("_next_done"))
+        stepped = attach_per_key(active, nodes, ["ptr"], max_hot=max_hot,
+                                 total=n_active).select(
+            "o", F.coalesce("_next", "ptr").alias("ptr"),
+            F.coalesce("_next_done", F.lit(True)).alias("done"))
+        cur = cur.filter(F.col("done")).unionByName(stepped).checkpoint(eager=True)
     raise RuntimeError("parent chains did not converge; the parent graph has a cycle")
 
 
@@ -136,7 +144,8 @@ def assign_persons(edges: DataFrame, max_hot: int = 1024) -> tuple[DataFrame, in
 
     person_id = 1 + number of person-creating records before the creator.
     """
-    roots = follow_to_root(edges.select("o", F.col("parent.o").alias("parent_o")))
+    roots = follow_to_root(edges.select("o", F.col("parent.o").alias("parent_o")),
+                           max_hot=max_hot)
     creators = edges.filter(F.col("match_rule_applied").isin(CREATING_RULES)).select(
         F.col("o").alias("root"))
     numbered, n_persons = with_position(creators, ["root"], "person_id")

@@ -21,10 +21,12 @@ DEFAULT_MAX_HOT = 1024
 
 
 def hot_keys(counts: DataFrame, keys: list[str], count_col: str,
-             max_hot: int = DEFAULT_MAX_HOT) -> DataFrame | None:
+             max_hot: int = DEFAULT_MAX_HOT, total: int | None = None) -> DataFrame | None:
     """Keys holding more than 1/max_hot of all counted rows (at most max_hot
-    keys, because the counts sum to the total), or None if there are none."""
-    total = counts.agg(F.sum(count_col)).first()[0] or 0
+    keys, because the counts sum to the total), or None if there are none.
+    ``total`` is the sum of the counts when the caller already knows it."""
+    if total is None:
+        total = counts.agg(F.sum(count_col)).first()[0] or 0
     if total == 0:
         return None
     rows = counts.filter(F.col(count_col) * max_hot > total).select(*keys).collect()
@@ -41,19 +43,21 @@ def _null_columns(right: DataFrame, keys: list[str]) -> list[Column]:
 
 def attach_per_key(left: DataFrame, right: DataFrame, keys: list[str],
                    usable: Column | None = None, counts: DataFrame | None = None,
-                   count_col: str = "_n", max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
+                   count_col: str = "_n", max_hot: int = DEFAULT_MAX_HOT,
+                   total: int | None = None) -> DataFrame:
     """Left join of ``right`` (one row per key) onto ``left`` with hot keys split.
 
     ``usable`` marks left rows that may match (others get nulls without a
     shuffle). ``counts`` (keys + ``count_col``) gives the number of usable left
-    rows per key; it is computed from ``left`` when not given.
+    rows per key; it is computed from ``left`` when not given. ``total``, the
+    number of usable left rows, saves a pass when the caller knows it.
     """
     if usable is not None:
         usable = F.coalesce(usable, F.lit(False))
     cand = left if usable is None else left.filter(usable)
     if counts is None:
         counts = cand.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-    hot = hot_keys(counts, keys, count_col, max_hot)
+    hot = hot_keys(counts, keys, count_col, max_hot, total)
     parts = []
     if usable is not None:
         parts.append(left.filter(~usable).select("*", *_null_columns(right, keys)))
