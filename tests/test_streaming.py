@@ -72,3 +72,46 @@ def test_resume_and_late_deliveries(spark, tmp_path):
     for q in start_ingest(spark, folder, state, max_files_per_trigger=1):
         run_available(q)
     assert _staged_rows(staging_view(spark, state)) == resumed
+
+
+REPLY_SCHEMA = ("reply_id bigint, replied_at timestamp, source_system string, file_name string, "
+                "line_no int, model string, body string")
+
+
+def test_reply_stream_keeps_newest_whatever_the_arrival_order(spark, tmp_path):
+    from linkforge.streaming.replies import classification_view, start_replies
+
+    folder, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    mappings = str(tmp_path / "mappings")
+    spark.createDataFrame(
+        [(1, "naukri", "a.csv", 2, "HIGH_CONFIDENCE", "INITIAL_RECORD"),
+         (2, "naukri", "a.csv", 3, "HIGH_CONFIDENCE", "INITIAL_RECORD")],
+        "person_id bigint, source_system string, source_file string, "
+        "source_line_number int, match_confidence string, match_rule_applied string",
+    ).write.parquet(mappings)
+    path = os.path.join(folder, "classifier_replies.parquet")
+
+    def land(rows):
+        # Made-up model replies for the test.
+        spark.createDataFrame(rows, REPLY_SCHEMA).write.mode("append").parquet(path)
+
+    def reply(rid, day, line, category, conf):
+        body = f'{{"category": "{category}", "confidence": {conf}, "reason": "r{rid}"}}'
+        return (rid, datetime(2026, 8, day), "naukri", "a.csv", line, "m", body)
+
+    land([reply(10, 20, 2, "data", 0.9), reply(11, 20, 3, "backend", 0.6)])
+    run_available(start_replies(spark, folder, state, mappings, max_files_per_trigger=1))
+    # Older replies arrive after the newer ones, plus one unusable reply.
+    land([reply(5, 10, 2, "web-dev", 0.4), reply(6, 10, 3, "other", 0.3),
+          (7, datetime(2026, 8, 25), "naukri", "a.csv", 2, "m", "not json")])
+    run_available(start_replies(spark, folder, state, mappings, max_files_per_trigger=1))
+    got = {r.person_id: (r.category, r.confidence)
+           for r in classification_view(spark, state).collect()}
+    assert got == {1: ("data", 0.9), 2: ("backend", 0.6)}
+
+    # A newer reply after a restart replaces the current one.
+    land([reply(20, 28, 3, "ai-ml", 0.8)])
+    run_available(start_replies(spark, folder, state, mappings, max_files_per_trigger=1))
+    got = {r.person_id: (r.category, r.confidence)
+           for r in classification_view(spark, state).collect()}
+    assert got == {1: ("data", 0.9), 2: ("ai-ml", 0.8)}
