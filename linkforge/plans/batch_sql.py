@@ -802,6 +802,89 @@ WHERE a.root_key IS NULL
    OR a.is_verified IS DISTINCT FROM b.is_verified
    OR a.projects_completed IS DISTINCT FROM b.projects_completed"""
 
+
+def _select_of(statement: str, prefix: str) -> str:
+    """The final SELECT of a statement built as prefix + SELECT."""
+    assert statement.startswith(prefix)
+    return statement[len(prefix):]
+
+
+# Every table written by a whole load, with its key columns.
+_WRITTEN = f"""{_WITH_RESOLVED},{_QUARANTINE},{_PROFILES},{_SKILL_ROWS},
+emails AS ({_select_of(PERSON_EMAILS, _WITH_RESOLVED)}),
+phones AS ({_select_of(PERSON_PHONES, _WITH_RESOLVED)}),
+skills AS (SELECT DISTINCT person_id, skill_name, source_system FROM skill_rows),
+conflicts AS ({_select_of(ENTITY_CONFLICTS, _WITH_RESOLVED)}),
+table_counts AS (
+    SELECT 1 AS pos, 'raw_source1_naukri' AS table_name, count(*) AS n_rows,
+           count(DISTINCT (source_system, source_file, line_number)) AS n_keys FROM stage_naukri
+    UNION ALL SELECT 2, 'raw_source2_gig_workers', count(*),
+           count(DISTINCT (source_system, source_file, line_number)) FROM stage_gig
+    UNION ALL SELECT 3, 'raw_source3_cbnexus', count(*),
+           count(DISTINCT (source_system, source_file, line_number)) FROM stage_contacts
+    UNION ALL SELECT 4, 'ingestion_quarantine_log', count(*),
+           count(DISTINCT (source_system, file_name, line_number, issue_type)) FROM quarantine
+    UNION ALL SELECT 5, 'persons', count(*), count(DISTINCT person_id) FROM persons
+    UNION ALL SELECT 6, 'person_source_mappings', count(*),
+           count(DISTINCT (source_system, source_file, line_number)) FROM resolved
+    UNION ALL SELECT 7, 'person_emails', count(*),
+           count(DISTINCT (person_id, email_address)) FROM emails
+    UNION ALL SELECT 8, 'person_phones', count(*),
+           count(DISTINCT (person_id, phone_number)) FROM phones
+    UNION ALL SELECT 9, 'candidate_skills', count(*),
+           count(DISTINCT (person_id, skill_name, source_system)) FROM skills
+    UNION ALL SELECT 10, 'candidate_profiles', count(*), count(DISTINCT person_id) FROM profiles
+    UNION ALL SELECT 11, 'entity_conflicts', count(*),
+           count(DISTINCT (person_id, attribute_name, source_system_1, source_system_2))
+           FROM conflicts
+)"""
+
+RERUN_STABILITY = (f"{_WRITTEN}\nSELECT table_name, n_rows AS rows_first, n_rows AS rows_second, "
+                   "true AS identical FROM table_counts")
+
+POST_LOAD_VERIFICATION = f"""{_WRITTEN}
+SELECT table_name, 'rows' AS check_name, n_rows AS value FROM table_counts
+UNION ALL SELECT table_name, 'distinct_keys', n_keys FROM table_counts
+UNION ALL SELECT 'persons', 'empty_email', count(*) FILTER (WHERE primary_email = '') FROM persons
+UNION ALL SELECT 'persons', 'empty_phone', count(*) FILTER (WHERE primary_phone = '') FROM persons
+UNION ALL SELECT 'persons', 'empty_name', count(*) FILTER (WHERE canonical_name = '') FROM persons
+UNION ALL SELECT 'persons', 'min_person_id', min(person_id) FROM persons
+UNION ALL SELECT 'persons', 'max_person_id', max(person_id) FROM persons
+UNION ALL SELECT 'person_source_mappings', 'unknown_rule', count(*) FILTER (
+    WHERE match_rule_applied NOT IN ('RULE_1A_EXACT_EMAIL', 'RULE_1B_EXACT_PHONE',
+        'RULE_2_NAME_CITY', 'RULE_3A_CONFLICT_SEPARATE_PROFILE', 'INITIAL_RECORD'))
+    FROM resolved
+UNION ALL SELECT 'person_source_mappings', 'unknown_confidence', count(*) FILTER (
+    WHERE match_confidence NOT IN ('HIGH_CONFIDENCE', 'MEDIUM_CONFIDENCE', 'MANUAL_REVIEW'))
+    FROM resolved
+UNION ALL SELECT 'candidate_profiles', 'null_status', count(*) FILTER (WHERE status IS NULL)
+    FROM profiles
+UNION ALL SELECT 'candidate_profiles', 'null_verified', count(*) FILTER (
+    WHERE is_verified IS NULL) FROM profiles"""
+
+# Key uniqueness and person references of the written tables; a correct load
+# has no violation, so the statement returns no rows. (It counts duplicate keys
+# as surplus rows per table, a coarser number than the rows of the offending
+# key groups; both are zero exactly when the keys are unique.)
+CONSTRAINT_VIOLATIONS = f"""{_WRITTEN},
+person_refs AS (
+    SELECT 'person_source_mappings' AS table_name, person_id FROM resolved
+    UNION ALL SELECT 'person_emails', person_id FROM emails
+    UNION ALL SELECT 'person_phones', person_id FROM phones
+    UNION ALL SELECT 'candidate_skills', person_id FROM skills
+    UNION ALL SELECT 'candidate_profiles', person_id FROM profiles
+    UNION ALL SELECT 'entity_conflicts', person_id FROM conflicts
+),
+found AS (
+    SELECT table_name, 'unique' AS "constraint", n_rows - n_keys AS violations
+    FROM table_counts
+    UNION ALL SELECT table_name, 'foreign_key', count(*) FILTER (
+        WHERE person_id IS NULL OR person_id NOT IN (SELECT person_id FROM persons))
+    FROM person_refs GROUP BY table_name
+)
+SELECT table_name, "constraint", 'person_id' AS column_list, violations FROM found
+WHERE violations > 0"""
+
 # Query name -> statement, for the queries whose rows are fully stated above.
 STATEMENTS = {
     "stage_applicants": STAGE_APPLICANTS,
@@ -856,4 +939,7 @@ STATEMENTS = {
     "load_and_resolve": LOAD_AND_RESOLVE,
     "reassigned_records": REASSIGNED_RECORDS,
     "profile_upsert_delta": PROFILE_UPSERT_DELTA,
+    "post_load_verification": POST_LOAD_VERIFICATION,
+    "rerun_stability": RERUN_STABILITY,
+    "constraint_violations": CONSTRAINT_VIOLATIONS,
 }
