@@ -77,3 +77,30 @@ def test_metadata_values(spark, upload_dir):
     assert (saw.bitrate_kbps, saw.loudness_db) == (705.83, -15.23)
     assert got[2].loudness_db == -99.0 and got[2].duration_seconds == 1.0
     assert got[3].channels == 2 and got[3].duration_seconds == 0.5
+
+
+def test_ingest_rejects_and_gallery_compose(spark, data_dir):
+    """Submissions, rejects and gallery rebuilt in plain Python from the
+    validation and lookup results of the same uploads."""
+    from linkforge.plans import batch
+
+    folder = os.path.join(data_dir, "sf0.01")
+    valid = {r.upload_id: r.status for r in uploads.upload_validation(spark, folder).collect()}
+    found = {r.upload_id: (r.status, r.person_id)
+             for r in uploads.identity_lookup(spark, folder).collect()}
+    subs = {r.submission_id: r for r in uploads.audio_submission_ingest(spark, folder).collect()}
+    rejects = {r.upload_id: r.reason for r in uploads.audio_rejects(spark, folder).collect()}
+
+    want_subs = {u for u in valid if valid[u] == "ok" and found[u][0] == "found"}
+    assert set(subs) == want_subs
+    assert all(subs[u].person_id == found[u][1] for u in want_subs)
+    assert rejects == {u: (found[u][0] if found[u][0] != "found" else valid[u])
+                       for u in valid if u not in want_subs}
+
+    gallery = uploads.submission_gallery(spark, folder).collect()
+    keys = [(g.created_at, g.submission_id) for g in gallery]
+    assert keys == sorted(keys, reverse=True)
+    assert {g.submission_id for g in gallery} == want_subs
+    assert all(g.total_submissions == len(want_subs) for g in gallery)
+    names = {r.person_id: r.canonical_name for r in batch.persons(spark, folder).collect()}
+    assert all(g.canonical_name == names[g.person_id] for g in gallery)
