@@ -53,15 +53,11 @@ def _unify(staged: dict[str, DataFrame]) -> DataFrame:
     return a.unionByName(b).unionByName(c)
 
 
-def build_records(staged: dict[str, DataFrame],
-                  files: DataFrame | None = None) -> DataFrame:
-    """Normalized records of all sources with global order ``o``, checkpointed
-    and hash-partitioned on ``o``.
-
-    ``files`` (rank, source_file) may list more files than hold staged rows;
-    only the order of the files matters. Taken from the landed file names it
-    costs a scan of one dictionary-encoded column instead of a second pass
-    over the parsed lines.
+def normalized_records(staged: dict[str, DataFrame]) -> DataFrame:
+    """Staged rows of all sources with their normalized values and match keys
+    (rank, lineage, name, e, p, city, skills, kn, kc, profile inputs), without
+    the global order. Queries that only count or compare identifiers use
+    this directly and skip the ordering and its checkpoint.
     """
     u = _unify(staged)
     name, city = norm_name("name_raw"), norm_city("city_raw")
@@ -75,7 +71,20 @@ def build_records(staged: dict[str, DataFrame],
          .otherwise(F.array().cast("array<string>")).alias("skills"),
         *_PROFILE_INPUTS)
     u = u.withColumn("kn", F.lower("name")).withColumn("kc", F.lower("city"))
+    return u
+
 
+def build_records(staged: dict[str, DataFrame],
+                  files: DataFrame | None = None) -> DataFrame:
+    """Normalized records of all sources with global order ``o``, checkpointed
+    and hash-partitioned on ``o``.
+
+    ``files`` (rank, source_file) may list more files than hold staged rows;
+    only the order of the files matters. Taken from the landed file names it
+    costs a scan of one dictionary-encoded column instead of a second pass
+    over the parsed lines.
+    """
+    u = normalized_records(staged)
     if files is None:
         files = u.select("rank", "source_file")
     files = files.distinct()

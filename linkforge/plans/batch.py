@@ -212,7 +212,7 @@ def column_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emails and phones held by several staged records of one source."""
-    return profiling.duplicate_identifiers(Load(spark, tables_dir).records)
+    return profiling.duplicate_identifiers(Load(spark, tables_dir).match_keys)
 
 
 def exact_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,7 +227,7 @@ def format_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Identifiers shared between the sources."""
-    return profiling.key_overlap(Load(spark, tables_dir).records)
+    return profiling.key_overlap(Load(spark, tables_dir).match_keys)
 
 
 def shared_phone_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +238,7 @@ def shared_phone_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def identifier_cardinality_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct identifiers per source."""
-    return profiling.identifier_cardinality_approx(Load(spark, tables_dir).records)
+    return profiling.identifier_cardinality_approx(Load(spark, tables_dir).match_keys)
 
 
 def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkforge.operators import canonical
-from linkforge.operators.records import build_records
+from linkforge.operators.records import build_records, normalized_records
 from linkforge.operators.resolve import MATCH_KEYS, NATURAL_KEY, assign_persons, match_edges
 from linkforge.operators.staging import classify_lines, quarantine_rows, staged_rows
 from linkforge.session import checkpoint_dir
@@ -83,6 +83,12 @@ class Load:
                  for i, s in enumerate(SOURCE_NAMES)]
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
+    @cached_property
+    def match_keys(self) -> DataFrame:
+        """Lineage, rank and match keys (e, p, kn, kc) of every staged record,
+        without the global order."""
+        return normalized_records(self.staged).select("rank", *NATURAL_KEY, *MATCH_KEYS)
+
     @cached_property
     def records(self) -> DataFrame:
         return build_records(self.staged, self.files)
