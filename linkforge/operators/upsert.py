@@ -5,6 +5,8 @@ set operations that produce the next version of a table:
 
 - ``upsert_latest``: per key, the row with the greatest version column
   wins (a later delivery overwrites, an older one arriving late does not);
+- ``replace_touched``: every key a newer delta delivers takes the delta's
+  version, or disappears when the delta drops it;
 - ``insert_if_absent``: first writer wins (existing rows are kept);
 - ``classify_delta``: what a new batch does to a table, per key.
 """
@@ -27,6 +29,18 @@ def upsert_latest(old: DataFrame, new: DataFrame, keys: list[str], version: str)
                                                          for c in payload]).select(*cols)
 
 
+def replace_touched(old: DataFrame, new: DataFrame, touched: DataFrame,
+                    keys: list[str]) -> DataFrame:
+    """Old rows whose key the delta does not touch, plus the delta's rows.
+
+    ``touched`` lists every key the delta delivers (one row per key), also
+    keys whose newest version has no row in ``new`` (for example a line that
+    became blank): those keys disappear, as in a full rebuild.
+    """
+    kept = old.join(touched.select(*keys), keys, "left_anti")
+    return kept.unionByName(new.select(*old.columns))
+
+
 def insert_if_absent(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Old rows, plus new rows whose key is not present yet."""
     return old.unionByName(new.join(old.select(*keys), keys, "left_anti").select(*old.columns))

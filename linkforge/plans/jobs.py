@@ -33,38 +33,74 @@ _LINEAGE = ["source_system", "source_file", "line_number"]
 # -- warehouse ---------------------------------------------------------------
 def latest_run(spark: SparkSession, warehouse: str) -> str | None:
     """Run id of the newest published run, or None."""
-    manifests = os.path.join(warehouse, "published")
+    manifest = _manifest(spark, warehouse)
+    if manifest is None:
+        return None
+    row = manifest.agg(F.max("run_id")).first()
+    return row[0] if row else None
+
+
+def _manifest(spark: SparkSession, warehouse: str) -> DataFrame | None:
     try:
-        row = spark.read.parquet(manifests).agg(F.max("run_id")).first()
+        return spark.read.parquet(os.path.join(warehouse, "published"))
     except Exception:  # no run has been published yet
         return None
-    return row[0] if row else None
+
+
+def _landed_upto(spark: SparkSession, warehouse: str, run_id: str):
+    """Exclusive upper bound of the landing times a published run has seen."""
+    row = _manifest(spark, warehouse).filter(F.col("run_id") == run_id).first()
+    return row["landed_upto"]
 
 
 def read_run(spark: SparkSession, warehouse: str, run_id: str, table: str) -> DataFrame:
     return spark.read.parquet(os.path.join(warehouse, "runs", run_id, table))
 
 
+def _landed_filter(since, before) -> F.Column | None:
+    cond = None
+    if since is not None:
+        cond = F.col("landed_at") >= F.lit(since)
+    if before is not None:
+        b = F.col("landed_at") < F.lit(before).cast("timestamp")
+        cond = b if cond is None else cond & b
+    return cond
+
+
 def run_load(spark: SparkSession, tables_dir: str, warehouse: str, reset: bool = False,
              landed_before: str | None = None) -> str:
     """Stage, resolve and write every table of one load; publish it; return its run id.
 
-    Without ``reset`` the new staging rows are merged into the newest
-    published run; with ``reset`` the run starts from empty tables.
+    Without ``reset`` only deliveries that landed after the newest published
+    run are staged; every line they deliver replaces its key in that run's
+    staging tables (or removes it, when the new version is dropped), and the
+    resolution runs over the merged staging tables. With ``reset`` the run
+    starts from empty tables. Every run records the landing time up to which
+    it has seen deliveries.
     """
     run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
-    fresh = Load(spark, tables_dir, landed_before=landed_before)
     prev = None if reset else latest_run(spark, warehouse)
+    since = None if prev is None else _landed_upto(spark, warehouse, prev)
+    fresh = Load(spark, tables_dir, landed_filter=_landed_filter(since, landed_before))
     if prev is None:
         staged = fresh.staged_with_landing
         quarantine = fresh.quarantine
     else:
-        staged = {s: upsert.upsert_latest(read_run(spark, warehouse, prev, STAGING_TABLE[s]),
-                                          fresh.staged_with_landing[s], _LINEAGE, "landed_at")
+        staged = {s: upsert.replace_touched(
+                      read_run(spark, warehouse, prev, STAGING_TABLE[s]),
+                      fresh.staged_with_landing[s], fresh.classified[s], _LINEAGE)
                   for s in SOURCE_NAMES}
         quarantine = upsert.insert_if_absent(
             read_run(spark, warehouse, prev, "ingestion_quarantine_log"), fresh.quarantine,
             TABLE_KEYS["ingestion_quarantine_log"])
+    if landed_before is not None:
+        upto = F.lit(landed_before).cast("timestamp")
+    else:
+        seen = [fresh.lines(s).agg(F.max("landed_at").alias("m")) for s in SOURCE_NAMES]
+        upto_row = seen[0].unionByName(seen[1]).unionByName(seen[2]).agg(F.max("m")).first()
+        last = upto_row[0] if upto_row[0] is not None else since
+        upto = (F.lit(last) + F.expr("INTERVAL 1 MICROSECOND")) if upto_row[0] is not None \
+            else F.lit(last).cast("timestamp")
     base = os.path.join(warehouse, "runs", run_id)
     # Staging first; the resolution then reads the written staging tables.
     for s in SOURCE_NAMES:
@@ -76,8 +112,9 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: str, reset: bool =
         if t in STAGING_TABLE.values() or t == "ingestion_quarantine_log":
             continue
         load.table(t).withColumn("load_id", F.lit(run_id)).write.parquet(os.path.join(base, t))
-    spark.createDataFrame([(run_id, datetime.now(timezone.utc))],
-                          "run_id string, published_at timestamp") \
+    spark.range(1).select(F.lit(run_id).alias("run_id"),
+                          F.current_timestamp().alias("published_at"),
+                          upto.cast("timestamp").alias("landed_upto")) \
         .write.mode("append").parquet(os.path.join(warehouse, "published"))
     return run_id
 
