@@ -104,3 +104,20 @@ def test_ingest_rejects_and_gallery_compose(spark, data_dir):
     assert all(g.total_submissions == len(want_subs) for g in gallery)
     names = {r.person_id: r.canonical_name for r in batch.persons(spark, folder).collect()}
     assert all(g.canonical_name == names[g.person_id] for g in gallery)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plans_read_bytes_only_where_decoded(spark, upload_dir, data_dir):
+    """The lookup never reads the upload bytes; validation reads them only in
+    the scan that feeds the decoder, with the size checks pushed into it."""
+    lookup = uploads.identity_lookup(spark, os.path.join(data_dir, "sf0.001"))
+    schemas = [line for line in _plan(lookup).splitlines() if "audio_uploads" in line]
+    assert schemas and all("content" not in line for line in schemas)
+    plan = _plan(uploads.upload_validation(spark, upload_dir))
+    scans = [line for line in plan.splitlines() if "audio_uploads" in line]
+    with_bytes = [line for line in scans if "content" in line]
+    assert len(with_bytes) == 1 and len(scans) == 2
+    assert "GreaterThan(byte_size,0)" in with_bytes[0]
