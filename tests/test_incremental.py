@@ -53,3 +53,15 @@ def test_incremental_equals_full_run(spark, tmp_path):
     inc = sorted(tuple(r) for r in jobs.incremental_resolve(spark, folder).collect())
     assert inc == full
     assert not any(r[1] == "naukri" and r[2] == "b.csv" and r[3] == 2 for r in inc)
+
+
+def test_landing_filter_reaches_the_scan(spark, data_dir):
+    """An earlier-load state reads only the deliveries it needs: the landing
+    filter is pushed into the Parquet scan of every line table."""
+    from linkforge.plans.load import Load
+
+    load = Load(spark, os.path.join(data_dir, "sf0.001"), landed_before="2026-07-01 00:00:00")
+    for source in load.staged:
+        plan = load.staged[source]._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.splitlines() if "PushedFilters" in line]
+        assert scans and all("LessThan(landed_at" in line for line in scans), source
