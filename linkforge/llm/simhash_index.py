@@ -35,6 +35,8 @@ MAX_BITS = 2
 SEGMENTS = 2
 #: Fingerprints filed under one segment value that are still compared in pairs.
 CROWD = 48
+#: Crowded values (8 bytes each) that are sent to all tasks, at most; more are joined by a shuffle.
+BROADCAST_ENTRIES = 100_000
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -91,33 +93,34 @@ def _ball(centre: Column, masks: Column) -> Column:
 
 
 def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS, crowd: int = CROWD) -> DataFrame:
-    """Links ``a``, ``b`` that connect all entries within ``max_bits`` of each other.
+    """Links ``a``, ``b`` that connect all fingerprints within ``max_bits`` of each other.
 
-    ``prints`` holds distinct fingerprints ``fp`` with a bigint ``node`` each.
-    ``max_bits`` is even, and ``segments`` divides 64 and is 2 or more.
+    ``prints`` holds distinct fingerprints ``fp``. ``max_bits`` is even, and
+    ``segments`` divides 64 and is 2 or more.
     """
     width, radius = BITS // segments, max_bits // segments
     fp = F.col("fp")
     entry = lambda i: _segment(fp, i, width).bitwiseOR(F.lit(i << 32))  # a value and the segment it stands in
-    filed = prints.select("node", "fp", F.explode(F.array(*map(entry, range(segments)))).alias("entry"))
+    filed = prints.select("fp", F.explode(F.array(*map(entry, range(segments)))).alias("entry"))
     # Of two values an odd number of bits apart, one has an odd number of ones; only that one looks up such neighbours.
     even, every = _longs(_masks(width, radius, lambda n: n % 2 == 0)), _longs(_masks(width, radius))
-    looked_up = prints.select("node", "fp", F.explode(F.flatten(F.array(*(
+    looked_up = prints.select("fp", F.explode(F.flatten(F.array(*(
         _ball(entry(i), F.when(F.bit_count(_segment(fp, i, width)) % 2 == 1, every).otherwise(even))
         for i in range(segments))))).alias("entry"))
 
     crowded = filed.groupBy("entry").count().filter(F.col("count") > crowd).select("entry").checkpoint()
-    sparse = filed.join(crowded, "entry", "left_anti").select("entry", F.col("node").alias("b"), F.col("fp").alias("_fp"))
-    links = (looked_up.join(sparse, "entry")
-             .filter((F.bit_count(fp.bitwiseXOR(F.col("_fp"))) <= max_bits) & (F.col("node") != F.col("b")))
-             .select(F.col("node").alias("a"), "b"))
-    if crowded.isEmpty():
+    many = crowded.count()
+    crowded = F.broadcast(crowded) if many <= BROADCAST_ENTRIES else crowded
+    sparse = (filed.join(crowded, "entry", "left_anti") if many else filed).select("entry", fp.alias("b"))
+    links = (looked_up.join(sparse.hint("merge"), "entry")
+             .filter((F.bit_count(fp.bitwiseXOR(F.col("b"))) <= max_bits) & (fp != F.col("b"))).select(fp.alias("a"), "b"))
+    if not many:
         return links
-    balls = (looked_up.join(crowded, "entry", "left_semi").select("node", "fp")
-             .unionByName(filed.join(crowded, "entry", "left_semi").select("node", "fp")).distinct()
-             .select("node", F.explode(_ball(fp, _longs(_masks(BITS, max_bits // 2)))).alias("entry")))
-    lowest = balls.groupBy("entry").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
-    return links.union(balls.join(lowest, "entry").filter("node > b").select(F.col("node").alias("a"), "b").distinct())
+    balls = (looked_up.join(crowded, "entry", "left_semi").select("fp")
+             .union(filed.join(crowded, "entry", "left_semi").select("fp")).distinct()
+             .select("fp", F.explode(_ball(fp, _longs(_masks(BITS, max_bits // 2)))).alias("entry")))
+    lowest = balls.groupBy("entry").agg(F.min("fp").alias("b"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    return links.union(balls.join(lowest, "entry").filter("fp > b").select(fp.alias("a"), "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
@@ -130,11 +133,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    # Nodes are numbers of their own, ordered by smallest id: ids may repeat over texts or be null.
-    nodes = (prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(F.col(id_col).cast("bigint")).alias("_least"))
-             .withColumn("node", F.col("fp")).checkpoint())
-    found = components(link_fingerprints(nodes.select("fp", "node"), max_bits, segments, crowd))
-    labelled = (nodes.join(found, "node", "left").select("fp", "_least", F.coalesce("component", "node").alias("component")).checkpoint())
+    # Groups are found over fingerprints, as ids may be null or repeat, and named by their smallest id afterwards.
+    distinct = prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(F.col(id_col).cast("bigint")).alias("_least")).checkpoint()
+    found = components(link_fingerprints(distinct.select("fp"), max_bits, segments, crowd)).withColumnRenamed("node", "fp")
+    labelled = distinct.join(found, "fp", "left").select("fp", "_least", F.coalesce("component", "fp").alias("component")).checkpoint()
     smallest = labelled.groupBy("component").agg(F.min("_least").alias("component_id")).checkpoint()
     of_print = labelled.join(smallest, "component").select(F.col("fp").alias("fingerprint"), "component_id").checkpoint()
     return prints.join(of_print, "fingerprint").select(id_col, "fingerprint", "component_id")

@@ -49,12 +49,13 @@ def test_links_reach_all_that_comparing_all_pairs_does(spark):
             near = (near if rng.random() < 0.3 else base) ^ sum(1 << b for b in rng.sample(range(64), rng.choice([1, 2, 2, 3])))
             values.append(near)
     values = list(dict.fromkeys([0, 1, 6, *values]))
-    want = groups(values, 2)
     signed = lambda v: v - (1 << 64) if v >> 63 else v
-    prints = spark.createDataFrame([(i, signed(v)) for i, v in enumerate(values)], "node bigint, fp bigint")
+    values = sorted(values, key=signed)
+    want = groups(values, 2)
+    prints = spark.createDataFrame([(signed(v),) for v in values], "fp bigint")
     for crowd in (1, 3, 1000):  # crowded values are linked in another way, with the same groups
         found = {r.node: r.component for r in components(link_fingerprints(prints, 2, crowd=crowd)).collect()}
-        assert {i: found.get(i, i) for i in want} == want
+        assert {i: values.index(found.get(signed(v), signed(v)) % (1 << 64)) for i, v in enumerate(values)} == want
 
 
 def test_components_of_long_chains(spark):
