@@ -55,13 +55,14 @@ class DigestIndex:
         load = uuid.uuid4().hex
         rows = docs.select(F.col(id_col), F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256).alias("digest"),
                            F.monotonically_increasing_id().alias("_row")).checkpoint()
-        groups = rows.groupBy("digest").agg(F.max(F.struct(F.col(id_col).cast("bigint").alias("id"), "_row")).alias("_last"),
-                                            F.count(F.lit(1)).alias("group_size"))
+        number = F.col(id_col).cast("bigint")
+        groups = rows.groupBy("digest").agg(F.max(number).alias("_last"), F.count(F.lit(1)).alias("group_size"),
+                                            F.max_by("_row", F.coalesce(number, F.lit(-1 << 63))).alias("_last_row"))
         fresh = groups.join(self.spark.table(self.table).hint("merge"), "digest", "left_anti")
-        (fresh.select("digest", F.col("_last.id").alias("keep_id"), F.lit(load).alias("load"))
+        (fresh.select("digest", F.col("_last").alias("keep_id"), F.lit(load).alias("load"))
          .write.insertInto(self.table))
         holders = (groups.join(self.spark.table(self.table).hint("merge"), "digest")
-                   .select("digest", "keep_id", "group_size", F.when(F.col("load") == load, F.col("_last._row")).alias("_keeps"))
+                   .select("digest", "keep_id", "group_size", F.when(F.col("load") == load, F.col("_last_row")).alias("_keeps"))
                    .checkpoint())
         sizes = holders.select("digest", F.col("group_size").alias("_n"))
         return (attach_per_key(rows, holders, ["digest"], counts=sizes)
