@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Possessive repeats keep the matcher's stack flat, so fields may have any length.
+_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
 # One field, preceded by its separating comma (a comma is prepended to the line).
-_FIELD = r',("(?:[^"]|"")*"?[^,]*|[^,]*)'
+_FIELD = rf',("{_INSIDE}"?[^,]*+|[^,]*+)'
 # A quoted field: the quoted part and any text after the closing quote.
-_QUOTED = r'(?s)^"((?:[^"]|"")*)"?(.*)\z'
+_QUOTED = rf'(?s)^"({_INSIDE})"?(.*+)\z'
 
 
 def clean_line(line: Column) -> Column:

@@ -89,8 +89,8 @@ def _date_or_null(year: Column, month: Column, day: Column) -> Column:
     return F.date_format(parsed, "yyyy-MM-dd")
 
 
-def norm_date(raw) -> Column:
-    """ISO date from the first of five layouts that fits, else the stripped text."""
+def iso_date(raw) -> Column:
+    """ISO date from the first of five layouts that fits, else null."""
     s = ustrip(text(raw))
     ymd = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
     dmy = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
@@ -111,7 +111,12 @@ def norm_date(raw) -> Column:
                _date_or_null(part(dby, 3), month_no, part(dby, 1))),
         F.when(s.rlike(ysl), _date_or_null(part(ysl, 1), part(ysl, 2), part(ysl, 3))),
     ]
-    return F.coalesce(*candidates, s)
+    return F.coalesce(*candidates)
+
+
+def norm_date(raw) -> Column:
+    """ISO date of the text if a layout fits, else the stripped text."""
+    return F.coalesce(iso_date(raw), ustrip(text(raw)))
 
 
 def norm_ctc(raw) -> Column:
@@ -173,7 +178,7 @@ def file_extension(name) -> Column:
 
 __all__ = [
     "CITY_ALIASES", "EMAIL_PATTERN", "VERIFIED_TRUE", "MONTHS",
-    "norm_name", "norm_email", "norm_phone", "norm_city", "norm_date",
+    "norm_name", "norm_email", "norm_phone", "norm_city", "iso_date", "norm_date",
     "norm_ctc", "rate_parts", "norm_verified", "norm_skills", "norm_status",
     "parse_decimal", "parse_integer", "file_extension", "title_runs",
 ]

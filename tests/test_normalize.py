@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import model
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +118,17 @@ def test_normalizers_match_python_on_real_values(spark, data_dir):
            != (model.name(r["raw"]), model.email(r["raw"]), model.phone(r["raw"]),
                model.city(r["raw"]), model.iso_date(r["raw"]), model.ctc(r["raw"]))]
     assert bad == []
+
+
+def test_quoted_fields_of_any_length(spark):
+    """A megabyte of text, plain or full of doubled quotes, is one field."""
+    plain, quotes = "x, " * 350_000, '""' * 100_000
+    lines = [f'a,"{plain}",b', f'a,"{quotes}",b', f'a,{plain.replace(",", "")},b', f'a,"{plain}']
+    got = [list(r[0]) for r in spark.createDataFrame([(x,) for x in lines], "line string").select(split_fields(F.col("line"))).collect()]
+    assert got == [["a", plain, "b"], ["a", '"' * 100_000, "b"], ["a", plain.replace(",", ""), "b"], ["a", plain]]
+
+
+def test_typed_dates(spark):
+    texts = {"24-07-2026": date(2026, 7, 24), "31-02-2026": None, "yesterday": None, "": None, " 7  Jul 2026": date(2026, 7, 7), "0001/1/2": date(1, 1, 2)}
+    found = spark.createDataFrame([(t,) for t in texts], "raw string").select("raw", F.to_date(N.iso_date("raw"), "yyyy-MM-dd")).collect()
+    assert dict(map(tuple, found)) == texts
