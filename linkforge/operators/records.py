@@ -17,8 +17,6 @@ from linkforge.functions.normalize import (norm_city, norm_email, norm_name, nor
                                            norm_skills)
 from linkforge.operators.ordering import with_position
 
-BROADCAST_MAX_ROWS = 200_000  # file index rows broadcast to the records; beyond: shuffle join
-
 _PROFILE_INPUTS = ["exp_raw", "ctc_raw", "rate_raw", "status_raw", "verified_raw",
                    "projects_raw"]
 
@@ -88,8 +86,7 @@ def build_records(staged: dict[str, DataFrame],
     if files is None:
         files = u.select("rank", "source_file")
     files = files.distinct()
-    file_idx, n_files = with_position(files, ["rank", "source_file"], "file_idx")
-    file_idx = F.broadcast(file_idx) if n_files <= BROADCAST_MAX_ROWS else file_idx
+    file_idx, _ = with_position(files, ["rank", "source_file"], "file_idx")
     line = F.col("line_number").cast("bigint") + F.lit(1 << 31)
     o = F.shiftleft(F.col("file_idx"), 32) + line
     return (u.join(file_idx, ["rank", "source_file"])

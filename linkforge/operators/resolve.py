@@ -71,6 +71,8 @@ def match_edges(records: DataFrame, max_hot: int = 1024) -> DataFrame:
     by_email = _first_holder(records, ["e"], "fe", e_ok)
     out = attach_per_key(records, by_email.drop("_n"), ["e"], usable=e_ok,
                          counts=by_email.select("e", "_n"), max_hot=max_hot)
+    # The phone step reads this in several branches; the email join runs once.
+    out = out.checkpoint(eager=True)
     by_phone = _first_holder(records, ["p"], "fp", p_ok)
     out = attach_per_key(out, by_phone.drop("_n"), ["p"], usable=p_ok,
                          counts=by_phone.select("p", "_n"), max_hot=max_hot)
@@ -124,18 +126,21 @@ def follow_to_root(edges: DataFrame, max_rounds: int = 64,
     cur = (edges.select("o", F.col("parent_o").alias("ptr"))
            .withColumn("done", F.col("ptr") == F.col("o"))
            .repartition("o").checkpoint(eager=True))
+    settled = cur.filter("done")  # rows stay in the round that settled them
+    active = cur.filter("NOT done")
     for _ in range(max_rounds):
-        active = cur.filter(~F.col("done"))
         n_active = active.count()
         if n_active == 0:
-            return cur.select("o", F.col("ptr").alias("root"))
+            return settled.select("o", F.col("ptr").alias("root"))
+        cur = settled.unionByName(active)
         nodes = cur.select(F.col("o").alias("ptr"), F.col("ptr").alias("_next"),
                            F.col("done").alias("_next_done"))
         stepped = attach_per_key(active, nodes, ["ptr"], max_hot=max_hot,
                                  total=n_active).select(
             "o", F.coalesce("_next", "ptr").alias("ptr"),
             F.coalesce("_next_done", F.lit(True)).alias("done"))
-        cur = cur.filter(F.col("done")).unionByName(stepped).checkpoint(eager=True)
+        stepped = stepped.checkpoint(eager=True)
+        settled, active = settled.unionByName(stepped.filter("done")), stepped.filter("NOT done")
     raise RuntimeError("parent chains did not converge; the parent graph has a cycle")
 
 
