@@ -8,14 +8,13 @@ is a join of the uploads with a per-phone summary of the person tables.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkforge.functions import wav
@@ -174,17 +173,21 @@ def resubmissions(subs: DataFrame, uploads: DataFrame) -> DataFrame:
         "submission_id", "person_id", F.col("_first.submission_id").alias("first_submission_id"))
 
 
-def object_name(person_id, created_at, digest8, ext) -> str:
-    """Generated object name: audio_<person>_<UTC time>_<8 hex of the bytes><ext>."""
-    return f"audio_{person_id}_{created_at}_{digest8}{ext or '.wav'}"
+def object_name() -> Column:
+    """Name of a submission's recording: person, time in UTC, start of the bytes'
+    hash, submission and extension. No two submissions share one."""
+    moment = F.date_format(F.to_utc_timestamp("created_at", F.current_timezone()), "yyyyMMdd'T'HHmmss")
+    ext = file_extension("original_filename")
+    return F.concat(F.lit("audio_"), F.col("person_id").cast("string"), F.lit("_"), moment, F.lit("_"),
+                    F.substring(F.sha2("content", 256), 1, 8), F.lit("-"), F.col("submission_id").cast("string"),
+                    F.when(ext == "", ".wav").otherwise(ext))
 
 
 def store_objects(accepted: DataFrame, store_dir: str) -> DataFrame:
     """Write the bytes of accepted submissions as objects under ``store_dir``.
 
-    Runs in the executors (one file per submission, name derived from the
-    content hash, so a retried task rewrites the same object). Returns
-    (submission_id, object_name, stored_bytes).
+    Runs in the executors, one file per submission; a retried task rewrites the
+    same object. Returns (submission_id, object_name, stored_bytes).
     """
     def write(batches):
         from urllib.parse import urlparse
@@ -197,22 +200,15 @@ def store_objects(accepted: DataFrame, store_dir: str) -> DataFrame:
             fs, root = pafs.FileSystem.from_uri(store_dir)
         fs.create_dir(root, recursive=True)
         for pdf in batches:
-            out = []
-            for sid, pid, ts, ext, content in zip(pdf["submission_id"], pdf["person_id"],
-                                                  pdf["ts"], pdf["ext"], pdf["content"]):
-                data = bytes(content)
-                name = object_name(int(pid), ts, hashlib.sha256(data).hexdigest()[:8], ext)
+            sizes = []
+            for name, content in zip(pdf["object_name"], pdf["content"]):
                 with fs.open_output_stream(os.path.join(root, name)) as f:
-                    f.write(data)
-                out.append((int(sid), name, len(data)))
-            yield pd.DataFrame(out, columns=["submission_id", "object_name", "stored_bytes"])
-
-    prepared = accepted.select(
-        "submission_id", "person_id",
-        F.date_format("created_at", "yyyyMMdd'T'HHmmss'Z'").alias("ts"),
-        file_extension("original_filename").alias("ext"), "content")
-    return prepared.mapInPandas(write, "submission_id bigint, object_name string, "
-                                       "stored_bytes bigint")
+                    f.write(bytes(content))
+                sizes.append(len(content))
+            yield pdf[["submission_id", "object_name"]].assign(stored_bytes=sizes)
+
+    return accepted.select("submission_id", "object_name", "content").mapInPandas(
+        write, "submission_id bigint, object_name string, stored_bytes bigint")
 
 
 def reconcile_store(stored_files: DataFrame, submission_rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import os
 import wave
@@ -10,6 +11,9 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from linkforge.operators import audio
 from linkforge.plans import uploads
 
 UPLOAD_SCHEMA = ("upload_id bigint, uploaded_at timestamp, entered_name string, "
@@ -116,8 +120,36 @@ def test_plans_read_bytes_only_where_decoded(spark, upload_dir, data_dir):
     lookup = uploads.identity_lookup(spark, os.path.join(data_dir, "sf0.001"))
     schemas = [line for line in _plan(lookup).splitlines() if "audio_uploads" in line]
     assert schemas and all("content" not in line for line in schemas)
-    plan = _plan(uploads.upload_validation(spark, upload_dir))
+    plan = _plan(audio.validate_uploads(uploads.AudioJob(spark, upload_dir).uploads))
     scans = [line for line in plan.splitlines() if "audio_uploads" in line]
     with_bytes = [line for line in scans if "content" in line]
     assert len(with_bytes) == 1 and len(scans) == 2
     assert "GreaterThan(byte_size,0)" in with_bytes[0]
+
+
+def test_object_names(spark):
+    """The name tells person, UTC time, bytes, submission and extension."""
+    rows = [(77, 18, "2026-07-04 09:15:02.9+00:00", "a.WAV", b"x"), (78, 18, "2026-07-04 09:15:02.9+00:00", "noext", b"x")]
+    subs = spark.createDataFrame(rows, "submission_id bigint, person_id bigint, t string, original_filename string, content binary") \
+        .withColumn("created_at", F.col("t").cast("timestamp"))
+    digest = hashlib.sha256(b"x").hexdigest()[:8]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert [r[0] for r in subs.orderBy("submission_id").select(audio.object_name()).collect()] == [
+                f"audio_18_20260704T091502_{digest}-77.wav", f"audio_18_20260704T091502_{digest}-78.wav"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_resubmissions_and_store_mismatches(spark, tmp_path):
+    """The later of two equal recordings of a person is listed; a lost object and a stray one are found."""
+    subs = spark.createDataFrame([(1, 5, 10), (2, 5, 20), (3, 6, 30), (4, 5, 5)], "submission_id bigint, person_id bigint, t int") \
+        .selectExpr("submission_id", "person_id", "timestamp_seconds(t) created_at")
+    sent = spark.createDataFrame([(1, b"same", 4), (2, b"same", 4), (3, b"same", 4), (4, b"else", 4)], "upload_id bigint, content binary, byte_size bigint")
+    assert [tuple(r) for r in audio.resubmissions(subs, sent).collect()] == [(2, 5, 1)]
+    files = spark.createDataFrame([("s3a://store/kept.wav", 3), ("s3a://store/stray.wav", 4)], "path string, length bigint")
+    rows = spark.createDataFrame([(1, "kept.wav"), (2, "lost.wav")], "submission_id bigint, object_name string")
+    assert sorted(tuple(r) for r in audio.reconcile_store(files, rows).collect()) == [
+        ("lost.wav", 2, None, "row_without_object"), ("stray.wav", None, 4, "object_without_row")]
