@@ -86,7 +86,7 @@ def staged_rows(classified: DataFrame, source_system: str,
     return rows.select(*LINEAGE, *payload, "raw_line_content", *extra)
 
 
-def quarantine_rows(classified: DataFrame) -> DataFrame:
+def quarantine_rows(classified: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     """Quarantine log rows of one source: dropped or repaired lines."""
     action = F.when(F.col("issue_type") == "COLUMN_SHIFT", "RE_MAPPED_AND_INGESTED") \
         .otherwise("DROPPED")
@@ -97,4 +97,5 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
         "issue_type",
         "raw_line_content",
         action.alias("resolution_action"),
+        *(["landed_at"] if keep_landed_at else []),
     )

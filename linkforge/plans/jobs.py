@@ -4,12 +4,13 @@ A load writes every table of a run into ``<warehouse>/runs/<run_id>/``
 and publishes the run last, by writing a one-row manifest under
 ``<warehouse>/published/``. Readers take the newest published run, so a
 run becomes visible with all its tables or not at all. A later load merges
-its staging rows into the published ones (the newest delivery of a key
-wins; quarantine rows are insert-if-absent) and resolves the merged rows.
+its staging rows into the published ones (the newest delivery of a line
+wins) and resolves the merged rows.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
 from datetime import datetime, timezone
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 from linkforge.operators import canonical, upsert
 from linkforge.operators.resolve import CONFIDENCES, RULES
 from linkforge.operators.skew import attach_per_key
+from linkforge.operators.staging import quarantine_rows, staged_rows
 from linkforge.plans.load import LOAD_TABLES, SOURCE_NAMES, TABLE_KEYS, Load
 from linkforge.session import scratch_path
+from linkforge.sources.landed import read_written
 
 STAGING_TABLE = {"naukri": "raw_source1_naukri", "gig_workers": "raw_source2_gig_workers",
                  "cbnexus": "raw_source3_cbnexus"}
-# Cut-off between the earlier and the later load in the delta reports (UTC).
-DEFAULT_CUTOFF = "2026-07-01 00:00:00"
+# Cut-off between the earlier and the later load in the delta reports.
+DEFAULT_CUTOFF = "2026-07-01 00:00:00+00:00"
 _LINEAGE = ["source_system", "source_file", "line_number"]
 
 
@@ -41,80 +44,77 @@ def latest_run(spark: SparkSession, warehouse: str) -> str | None:
 
 
 def _manifest(spark: SparkSession, warehouse: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(os.path.join(warehouse, "published"))
-    except Exception:  # no run has been published yet
-        return None
-
-
-def _landed_upto(spark: SparkSession, warehouse: str, run_id: str):
-    """Exclusive upper bound of the landing times a published run has seen."""
-    row = _manifest(spark, warehouse).filter(F.col("run_id") == run_id).first()
-    return row["landed_upto"]
+    return read_written(spark, os.path.join(warehouse, "published"))
 
 
 def read_run(spark: SparkSession, warehouse: str, run_id: str, table: str) -> DataFrame:
     return spark.read.parquet(os.path.join(warehouse, "runs", run_id, table))
 
 
-def _landed_filter(since, before) -> F.Column | None:
-    cond = None
-    if since is not None:
-        cond = F.col("landed_at") >= F.lit(since)
-    if before is not None:
-        b = F.col("landed_at") < F.lit(before).cast("timestamp")
-        cond = b if cond is None else cond & b
-    return cond
+def _with_origin(table: DataFrame, before: DataFrame | None, keys: list[str], run_id: str) -> DataFrame:
+    """``table`` with ``load_id``: the run that gave a row its present values."""
+    if before is None:
+        return table.withColumn("load_id", F.lit(run_id))
+    values = [c for c in table.columns if c not in keys]
+    old = before.select(*keys, F.struct(*values).alias("_old"), F.col("load_id").alias("_from"))
+    same = F.struct(*values).eqNullSafe(F.col("_old"))
+    return table.join(old, keys, "left").select(
+        *table.columns, F.when(same, F.col("_from")).otherwise(run_id).alias("load_id"))
 
 
 def run_load(spark: SparkSession, tables_dir: str, warehouse: str, reset: bool = False,
              landed_before: str | None = None) -> str:
     """Stage, resolve and write every table of one load; publish it; return its run id.
 
-    Without ``reset`` only deliveries that landed after the newest published
-    run are staged; every line they deliver replaces its key in that run's
-    staging tables (or removes it, when the new version is dropped), and the
-    resolution runs over the merged staging tables. With ``reset`` the run
-    starts from empty tables. Every run records the landing time up to which
-    it has seen deliveries.
+    A run records which deliveries (source, file and landing time) it holds.
+    Without ``reset`` only deliveries that the newest published run lacks are
+    staged, however old they are. A line that they bring in a newer version
+    replaces its staging and quarantine rows; an older version changes nothing.
+    The resolution runs over the merged staging tables. With ``reset`` the run
+    starts from empty tables. ``load_id`` tells which run gave a row its values.
     """
     run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
     prev = None if reset else latest_run(spark, warehouse)
-    since = None if prev is None else _landed_upto(spark, warehouse, prev)
-    fresh = Load(spark, tables_dir, landed_filter=_landed_filter(since, landed_before))
-    if prev is None:
-        staged = fresh.staged_with_landing
-        quarantine = fresh.quarantine
-    else:
-        staged = {s: upsert.replace_touched(
-                      read_run(spark, warehouse, prev, STAGING_TABLE[s]),
-                      fresh.staged_with_landing[s], fresh.classified[s], _LINEAGE)
-                  for s in SOURCE_NAMES}
-        quarantine = upsert.insert_if_absent(
-            read_run(spark, warehouse, prev, "ingestion_quarantine_log"), fresh.quarantine,
-            TABLE_KEYS["ingestion_quarantine_log"])
-    if landed_before is not None:
-        upto = F.lit(landed_before).cast("timestamp")
-    else:
-        seen = [fresh.lines(s).agg(F.max("landed_at").alias("m")) for s in SOURCE_NAMES]
-        upto_row = seen[0].unionByName(seen[1]).unionByName(seen[2]).agg(F.max("m")).first()
-        last = upto_row[0] if upto_row[0] is not None else since
-        upto = (F.lit(last) + F.expr("INTERVAL 1 MICROSECOND")) if upto_row[0] is not None \
-            else F.lit(last).cast("timestamp")
     base = os.path.join(warehouse, "runs", run_id)
-    # Staging first; the resolution then reads the written staging tables.
+    before = (lambda t: None) if prev is None else (lambda t: read_run(spark, warehouse, prev, t))
+
+    # The list is fixed first: a file that lands meanwhile is left to the next run.
+    listed = Load(spark, tables_dir, landed_before=landed_before).deliveries
+    if prev is not None:
+        listed = listed.unionByName(before("deliveries").select(listed.columns)).distinct()
+    listed.write.parquet(os.path.join(base, "deliveries"))
+    new = read_run(spark, warehouse, run_id, "deliveries")
+    if prev is not None:
+        new = new.join(before("deliveries"), new.columns, "left_anti")
+    fresh = Load(spark, tables_dir, only=new)
+
+    quarantine = []
     for s in SOURCE_NAMES:
-        staged[s].write.parquet(os.path.join(base, STAGING_TABLE[s]))
-    quarantine.write.parquet(os.path.join(base, "ingestion_quarantine_log"))
-    written = {s: spark.read.parquet(os.path.join(base, STAGING_TABLE[s])) for s in SOURCE_NAMES}
+        # Parsed once; the staging table and the quarantine log both come from it.
+        lines = fresh.classified[s].checkpoint()
+        name, old, held = STAGING_TABLE[s], before(STAGING_TABLE[s]), None
+        if prev is not None:
+            held = before("ingestion_quarantine_log").filter(F.col("source_system") == s).withColumnRenamed("file_name", "source_file")
+            versions = (old.select(*_LINEAGE, "landed_at").union(held.select(*_LINEAGE, "landed_at"))
+                        .groupBy(*_LINEAGE).agg(F.max("landed_at").alias("_held")))
+            lines = (lines.join(versions, _LINEAGE, "left").filter(F.col("_held").isNull() | (F.col("_held") < F.col("landed_at")))
+                     .drop("_held").checkpoint())
+        rows = staged_rows(lines, s, keep_landed_at=True).withColumn("load_id", F.lit(run_id))
+        dropped = (quarantine_rows(lines, keep_landed_at=True).withColumn("load_id", F.lit(run_id))
+                   .withColumnRenamed("file_name", "source_file"))
+        if prev is not None:
+            rows = upsert.replace_touched(old, rows, lines, _LINEAGE)
+            dropped = upsert.replace_touched(held, dropped, lines, _LINEAGE)
+        rows.write.parquet(os.path.join(base, name))
+        quarantine.append(dropped.withColumnRenamed("source_file", "file_name"))
+    functools.reduce(DataFrame.unionByName, quarantine).write.parquet(os.path.join(base, "ingestion_quarantine_log"))
+
+    written = {s: read_run(spark, warehouse, run_id, STAGING_TABLE[s]) for s in SOURCE_NAMES}
     load = Load(spark, None, staged=written)
     for t in LOAD_TABLES:
-        if t in STAGING_TABLE.values() or t == "ingestion_quarantine_log":
-            continue
-        load.table(t).withColumn("load_id", F.lit(run_id)).write.parquet(os.path.join(base, t))
-    spark.range(1).select(F.lit(run_id).alias("run_id"),
-                          F.current_timestamp().alias("published_at"),
-                          upto.cast("timestamp").alias("landed_upto")) \
+        if t not in STAGING_TABLE.values() and t != "ingestion_quarantine_log":
+            _with_origin(load.table(t), before(t), TABLE_KEYS[t], run_id).write.parquet(os.path.join(base, t))
+    spark.range(1).select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("published_at")) \
         .write.mode("append").parquet(os.path.join(warehouse, "published"))
     return run_id
 
@@ -153,7 +153,7 @@ def rerun_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the load twice on the same input; compare every written table."""
     warehouse = scratch_path(spark, "warehouse")
     first = run_load(spark, tables_dir, warehouse, reset=True)
-    second = run_load(spark, tables_dir, warehouse)
+    second = run_load(spark, tables_dir, warehouse, reset=True)
     rows = []
     for t in LOAD_TABLES:
         a = _contract_columns(read_run(spark, warehouse, first, t))

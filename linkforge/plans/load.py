@@ -29,6 +29,7 @@ class Load:
 
     ``landed_before`` (or any ``landed_filter`` on ``landed_at``) limits the
     load to some deliveries, which gives the state of an earlier load.
+    ``only`` (source_system, file_name, landed_at) limits it to these deliveries.
     ``staged`` replaces the staging step with given staging tables, e.g.
     the result of merging a new delivery into a previous load.
     """
@@ -36,11 +37,13 @@ class Load:
     def __init__(self, spark: SparkSession, tables_dir: str | None,
                  landed_before: datetime | str | None = None, max_hot: int = 1024,
                  landed_filter: Column | None = None,
-                 staged: dict[str, DataFrame] | None = None):
+                 staged: dict[str, DataFrame] | None = None,
+                 only: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.max_hot = max_hot
         self._landed_filter = landed_filter
+        self._only = only
         if landed_before is not None:
             self._landed_filter = F.col("landed_at") < F.lit(landed_before).cast("timestamp")
         if staged is not None:
@@ -49,7 +52,18 @@ class Load:
 
     # -- staging -----------------------------------------------------------
     def lines(self, source: str) -> DataFrame:
-        return read_lines(self.spark, self.tables_dir, source, self._landed_filter)
+        lines = read_lines(self.spark, self.tables_dir, source, self._landed_filter)
+        if self._only is None:
+            return lines
+        wanted = self._only.filter(F.col("source_system") == source).drop("source_system")
+        return lines.join(wanted, ["file_name", "landed_at"], "left_semi").select(lines.columns)
+
+    @property
+    def deliveries(self) -> DataFrame:
+        """(source_system, file_name, landed_at) of every delivery."""
+        parts = [self.lines(s).select(F.lit(s).alias("source_system"), "file_name", "landed_at").distinct()
+                 for s in SOURCE_NAMES]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
     @cached_property
     def current(self) -> dict[str, DataFrame]:
@@ -140,9 +154,9 @@ LOAD_TABLES = [
 
 # Key columns of every written table.
 TABLE_KEYS = {
-    "raw_source1_naukri": ["source_system", "source_file", "line_number"],
-    "raw_source2_gig_workers": ["source_system", "source_file", "line_number"],
-    "raw_source3_cbnexus": ["source_system", "source_file", "line_number"],
+    "raw_source1_naukri": ["source_file", "line_number"],
+    "raw_source2_gig_workers": ["source_file", "line_number"],
+    "raw_source3_cbnexus": ["source_file", "line_number"],
     "ingestion_quarantine_log": ["source_system", "file_name", "line_number", "issue_type"],
     "persons": ["person_id"],
     "person_source_mappings": ["source_system", "source_file", "source_line_number"],

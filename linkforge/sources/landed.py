@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table that earlier runs may have written, or None if there is nothing
+    yet: no folder, or one without a finished file. Other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_lines(spark: SparkSession, tables_dir: str, source_system: str,
                landed_filter: Column | None = None) -> DataFrame:
     """Landed lines of one source, optionally limited to some deliveries."""

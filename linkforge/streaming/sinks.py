@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from linkforge.sources.landed import read_written
+
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
@@ -20,10 +22,8 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """All batches written so far (empty frame of ``schema`` if none)."""
-    try:
-        return spark.read.parquet(table_dir)
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema + ", batch_id int")
+    written = read_written(spark, table_dir)
+    return spark.createDataFrame([], schema + ", batch_id int") if written is None else written
 
 
 def run_available(query: StreamingQuery) -> None:

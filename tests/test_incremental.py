@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pytest
 from conftest import LINE_SCHEMA, TABLES
 
 from linkforge.plans import batch, jobs
@@ -65,3 +66,38 @@ def test_landing_filter_reaches_the_scan(spark, data_dir):
         plan = load.staged[source]._jdf.queryExecution().executedPlan().toString()
         scans = [line for line in plan.splitlines() if "PushedFilters" in line]
         assert scans and all("LessThan(landed_at" in line for line in scans), source
+
+
+def _tables(spark, warehouse, run):
+    """Rows of every table of a run, without the columns about the run itself."""
+    from linkforge.plans.load import LOAD_TABLES
+
+    return {t: sorted(map(str, jobs.read_run(spark, warehouse, run, t).drop("load_id", "landed_at").collect())) for t in LOAD_TABLES}
+
+
+def test_late_old_deliveries_and_corrections_equal_a_full_run(spark, tmp_path):
+    folder, warehouse = str(tmp_path / "tables"), str(tmp_path / "warehouse")
+    march, may, aug = datetime(2026, 3, 1), datetime(2026, 5, 1), datetime(2026, 8, 1)
+    _land(spark, folder, {
+        "naukri": _delivery("b.csv", "naukri", ["Asha Rao,asha@ex.com,9000000001,pune,2,4.2,,sql", ",,,", "Same,same@ex.com,,,,,,"], may),
+        "cbnexus": _delivery("c.csv", "cbnexus", ["Chetan,9000000003,Pune,Y,2"], aug)})
+    first = jobs.run_load(spark, folder, warehouse)
+    _land(spark, folder, {
+        # An older version of b.csv that arrives late, a correction of its blank
+        # line, and a file that landed before everything loaded so far.
+        "naukri": _delivery("b.csv", "naukri", ["Old,old@ex.com,,,,,,", "Old,old2@ex.com,,,,,,"], march)
+                  + [("b.csv", 3, "Bina Das,bina@ex.com,9000000002,noida,1,3,,java", aug)]
+                  + _delivery("a.csv", "naukri", ["Late,asha@ex.com,9000000009,pune,5,6,,sql"], march)})
+    second = jobs.run_load(spark, folder, warehouse)
+    full = jobs.run_load(spark, folder, str(tmp_path / "other"), reset=True)
+    assert _tables(spark, warehouse, second) == _tables(spark, str(tmp_path / "other"), full)
+    origin = {r.raw_email: r.load_id for r in jobs.read_run(spark, warehouse, second, "raw_source1_naukri").collect()}
+    assert origin["same@ex.com"] == first and origin["bina@ex.com"] == second
+
+
+def test_unreadable_manifest_is_an_error(spark, tmp_path):
+    assert jobs.latest_run(spark, str(tmp_path)) is None
+    (tmp_path / "published").mkdir()
+    (tmp_path / "published" / "part-0.parquet").write_bytes(b"made up for the test, not Parquet")
+    with pytest.raises(Exception, match="(?i)footer|parquet"):
+        jobs.latest_run(spark, str(tmp_path))
