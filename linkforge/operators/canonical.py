@@ -170,3 +170,20 @@ def primary_backfill(resolved: DataFrame) -> DataFrame:
         F.when(email_fill, F.col("_fe")).otherwise(F.col("primary_email")).alias("primary_email"),
         F.when(phone_fill, F.col("_fp")).otherwise(F.col("primary_phone")).alias("primary_phone"),
         email_fill.alias("email_filled"), phone_fill.alias("phone_filled"))
+
+
+def bridged_persons(resolved: DataFrame) -> DataFrame:
+    """Records whose email or phone first belonged to another person that the
+    ordered rules keep separate, with both persons' names."""
+    found = None
+    for kind, value in (("email", "e"), ("phone", "p")):
+        rows = resolved.filter(F.col(value) != "").select(*NATURAL_KEY, "person_id", "match_rule_applied", "o", F.col(value).alias("id_value"))
+        first = rows.groupBy("id_value").agg(F.min_by("person_id", "o").alias("other_person_id"), F.count(F.lit(1)).alias("_n"))
+        part = (attach_per_key(rows, first.drop("_n"), ["id_value"], counts=first.select("id_value", "_n"))
+                .filter("person_id != other_person_id").withColumn("id_kind", F.lit(kind)))
+        found = part if found is None else found.unionByName(part)
+    names = persons(resolved).select("person_id", "canonical_name")
+    found = attach_per_key(found.checkpoint(), names, ["person_id"])
+    found = attach_per_key(found, names.toDF("other_person_id", "other_canonical_name"), ["other_person_id"])
+    return found.select(*NATURAL_KEY, "id_kind", "id_value", "person_id", "canonical_name", "match_rule_applied",
+                        "other_person_id", "other_canonical_name")

@@ -90,6 +90,11 @@ def norm_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.withColumn("iso_date", N.norm_date("raw"))
 
 
+def typed_application_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The applied date of every applicant record as a date, next to its ISO text."""
+    return norm_date(spark, tables_dir).withColumn("application_date", F.to_date(N.iso_date("raw"), "yyyy-MM-dd")).drop("raw")
+
+
 def norm_ctc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current CTC of applicant records in lakh per annum."""
     df = _raw(Load(spark, tables_dir), "naukri", "raw_expected_ctc")
@@ -174,6 +179,11 @@ def entity_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return canonical.entity_conflicts(Load(spark, tables_dir).resolved)
 
 
+def bridged_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose email or phone first belonged to another person, for review."""
+    return canonical.bridged_persons(Load(spark, tables_dir).resolved)
+
+
 def match_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return canonical.match_rule_counts(Load(spark, tables_dir).resolved)
 

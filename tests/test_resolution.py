@@ -218,3 +218,19 @@ def test_odd_tables_child_tables_and_profiles(odd):
         g = dict(got[pid])
         g.pop("person_id")
         assert g == prof, pid
+
+
+def test_bridged_persons_match_the_first_holders(spark, data_dir):
+    """For every identifier of every record, the person of its first holder in order."""
+    folder = f"{data_dir}/sf0.001"
+    resolved = Load(spark, folder).resolved
+    people = {r.person_id: r.canonical_name for r in canonical.persons(resolved).collect()}
+    first, want = {}, set()
+    for r in resolved.select("o", "source_system", "source_file", "line_number", "e", "p", "person_id", "match_rule_applied").orderBy("o").collect():
+        for kind, value in (("email", r.e), ("phone", r.p)):
+            other = first.setdefault((kind, value), r.person_id)
+            if value and other != r.person_id:
+                want.add((*r[1:4], kind, value, r.person_id, people[r.person_id], r.match_rule_applied, other, people[other]))
+    found = [tuple(r) for r in canonical.bridged_persons(resolved).collect()]
+    assert want and len(found) == len(want) and set(found) == want
+    assert {(r[3], r[7]) for r in found} <= {("phone", "RULE_1A_EXACT_EMAIL")}
