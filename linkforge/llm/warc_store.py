@@ -26,13 +26,14 @@ import zstandard as zstd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkforge.llm.sampling import sample_rows
 from linkforge.session import checkpoint_dir
 
 DICTIONARY_MAGIC = 0x184D2A5D
 #: An empty skippable frame: magic number 0x184D2A50 and length 0.
 SEPARATOR = "P*M\x18\x00\x00\x00\x00"
 DICTIONARY_BYTES = 1 << 16
-#: Records that the dictionary is trained on, and characters of each, at most.
+#: Records that the dictionary is trained on (about), and characters of each (at most).
 SAMPLE_RECORDS = 1000
 SAMPLE_CHARS = 4000
 #: Records in one archive file, at most.
@@ -105,9 +106,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         "page", "url", "sha1", "size", F.when(~again, F.col("payload")).alias("payload"), F.when(again, F.col("refers_to")).alias("refers_to"))
 
     date = (captured or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    sample = (pages.select(F.xxhash64(id_col).alias("_h"), F.col(url_col).cast("string").alias("url"),
-                           F.substring(F.col(payload_col).cast("string"), 1, SAMPLE_CHARS).alias("part"))
-              .dropna(subset=["part"]).orderBy("_h").limit(SAMPLE_RECORDS).collect())
+    sample = sorted(sample_rows(pages, F.col(id_col), SAMPLE_RECORDS)
+                    .select(F.col(url_col).cast("string").alias("url"), F.substring(F.col(payload_col).cast("string"), 1, SAMPLE_CHARS).alias("part"))
+                    .dropna(subset=["part"]).collect(), key=lambda r: (r.part, r.url or ""))
     parts = [r.part.encode() for r in sample]
     dictionary = train_dictionary([record(i, r.url, hashlib.sha1(p).hexdigest(), len(p), p, None, date)
                                    for i, (r, p) in enumerate(zip(sample, parts))])
