@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from linkforge.session import checkpoint_dir
 
-PART = 20_000
+PART = 4_000
 LEFT = 12
 WORD = r"[^\x20\x09-\x0D]+"
 

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkforge.llm import flat_text as ft
+from linkforge.llm import sampling
 from linkforge.session import checkpoint_dir
 
-#: Labelled rows and preference pairs that a model is fitted on, at most.
+#: Labelled rows (about) and preference pairs that a model is fitted on.
 SAMPLE_ROWS = 40_000
 PAIRS = 60_000
 
@@ -107,15 +108,15 @@ def rank_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     ``labels`` holds ids with 1 for preferred and 0 for rejected documents; rows
     with nulls are left out, and an id labelled both ways counts as its majority
     (1 in a tie). A score of ``threshold`` stands at the rejection quantile. The
-    model is fitted on ``sample_rows`` labelled documents at most, picked by a
-    hash of the id. Without labels of both kinds all scores are equal.
+    model is fitted on about ``sample_rows`` labelled documents, picked by a hash
+    of the id. Without labels of both kinds all scores are equal.
     """
     checkpoint_dir(docs.sparkSession)
     table = text_features(docs, id_col, text_col).checkpoint()
-    judged = (labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_label")).dropna()
-              .groupBy("_id").agg((F.avg("_label") >= 0.5).alias("_good"))
-              .orderBy(F.xxhash64("_id"), "_id").limit(sample_rows))
-    rows = table.join(F.broadcast(judged), F.col(id_col) == F.col("_id")).select("_good", *FEATURES).limit(2 * sample_rows).toPandas()
+    judged = sampling.sample_rows(
+        labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_label")).dropna()
+        .groupBy("_id").agg((F.avg("_label") >= 0.5).alias("_good")), F.col("_id"), sample_rows)
+    rows = table.join(F.broadcast(judged), F.col(id_col) == F.col("_id")).select("_good", *FEATURES).limit(4 * sample_rows).toPandas()
     x, good = rows[list(FEATURES)].to_numpy(float), rows["_good"].to_numpy(bool)
     order = np.lexsort([*x.T, good])  # the fit does not depend on the order of arrival
     model = fit_pairs(x[order], good[order])
