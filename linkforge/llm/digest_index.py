@@ -56,8 +56,9 @@ class DigestIndex:
         rows = docs.select(F.col(id_col), F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256).alias("digest"),
                            F.monotonically_increasing_id().alias("_row")).checkpoint()
         number = F.col(id_col).cast("bigint")
+        # Checkpointed, as the anti-join would otherwise be moved below the sums and shuffle every copy.
         groups = rows.groupBy("digest").agg(F.max(number).alias("_last"), F.count(F.lit(1)).alias("group_size"),
-                                            F.max_by("_row", F.coalesce(number, F.lit(-1 << 63))).alias("_last_row"))
+                                            F.max_by("_row", F.coalesce(number, F.lit(-1 << 63))).alias("_last_row")).checkpoint()
         fresh = groups.join(self.spark.table(self.table).hint("merge"), "digest", "left_anti")
         (fresh.select("digest", F.col("_last").alias("keep_id"), F.lit(load).alias("load"))
          .write.insertInto(self.table))
