@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive repeats keep the matcher's stack flat, so fields may have any length.
-_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 # One field, preceded by its separating comma (a comma is prepended to the line).
-_FIELD = rf',("{_INSIDE}"?[^,]*+|[^,]*+)'
+_FIELD = rf',("{QUOTED_TEXT}"?[^,]*+|[^,]*+)'
 # A quoted field: the quoted part and any text after the closing quote.
-_QUOTED = rf'(?s)^"({_INSIDE})"?(.*+)\z'
+_QUOTED = rf'(?s)^"({QUOTED_TEXT})"?(.*+)\z'
 
 
 def clean_line(line: Column) -> Column:

@@ -187,3 +187,19 @@ def bridged_persons(resolved: DataFrame) -> DataFrame:
     found = attach_per_key(found, names.toDF("other_person_id", "other_canonical_name"), ["other_person_id"])
     return found.select(*NATURAL_KEY, "id_kind", "id_value", "person_id", "canonical_name", "match_rule_applied",
                         "other_person_id", "other_canonical_name")
+
+
+def overmerged_persons(resolved: DataFrame) -> DataFrame:
+    """Persons whose records bear two or more names, with the email or phone that
+    most of these names share (ties: email first, then the smaller value)."""
+    filled = lambda c: F.when(F.col(c) != "", F.col(c))
+    people = resolved.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct(filled("kn")).alias("names"),
+        F.count_distinct(filled("e")).alias("emails"), F.count_distinct(filled("p")).alias("phones")).filter("names > 1")
+    ties = resolved.select("person_id", filled("kn").alias("name"), F.explode(F.array(
+        F.struct(F.lit("email").alias("kind"), F.col("e").alias("value")), F.struct(F.lit("phone").alias("kind"), F.col("p").alias("value")))).alias("id"))
+    widest = (ties.filter("id.value != ''").groupBy("person_id", "id").agg(F.count_distinct("name").alias("n"))
+              .groupBy("person_id").agg(F.min(F.struct((-F.col("n")).alias("less"), "id")).alias("w")))
+    return (people.join(widest, "person_id", "left").join(persons(resolved).select("person_id", "canonical_name"), "person_id")
+            .select("person_id", "canonical_name", "records", "names", "emails", "phones", F.col("w.id.kind").alias("widest_kind"),
+                    F.col("w.id.value").alias("widest_value"), F.coalesce(-F.col("w.less"), F.lit(0)).alias("widest_names")))

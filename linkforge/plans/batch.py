@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkforge.sources.landed import read_table
+from linkforge.sources.delivered import land_lines
 from linkforge.functions import normalize as N
 from linkforge.operators import canonical, profiling
 from linkforge.plans.load import Load
@@ -184,6 +186,17 @@ def bridged_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return canonical.bridged_persons(Load(spark, tables_dir).resolved)
 
 
+def overmerged_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons with records under different names, and what ties most of them."""
+    return canonical.overmerged_persons(Load(spark, tables_dir).resolved)
+
+
+def land_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines of all delivered CSV files."""
+    return land_lines(read_table(spark, tables_dir, "delivered_files")).select(
+        "file_id", "source_system", "file_name", "landed_at", "line_no", "line")
+
+
 def match_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return canonical.match_rule_counts(Load(spark, tables_dir).resolved)
 

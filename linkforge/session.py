@@ -44,7 +44,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured and sc.master.startswith("local"):
+    if not configured and sc.master.split("[")[0] == "local":
         configured = tempfile.mkdtemp(prefix="linkforge-ckpt-")
     if not configured:
         raise RuntimeError(

@@ -101,3 +101,18 @@ def test_unreadable_manifest_is_an_error(spark, tmp_path):
     (tmp_path / "published" / "part-0.parquet").write_bytes(b"made up for the test, not Parquet")
     with pytest.raises(Exception, match="(?i)footer|parquet"):
         jobs.latest_run(spark, str(tmp_path))
+
+
+def test_planted_faults_are_reported(spark, tmp_path):
+    """A sound load has no violation; a null key, a repeated row and a lost person are found."""
+    folder, warehouse = str(tmp_path / "tables"), str(tmp_path / "warehouse")
+    _land(spark, folder, {"naukri": _delivery("b.csv", "naukri", ["Asha Rao,asha@ex.com,9000000001,pune,2,4.2,,sql"], datetime(2026, 5, 1))})
+    run = jobs.run_load(spark, folder, warehouse)
+    assert jobs._violations(spark, warehouse, run).count() == 0
+    emails = jobs.read_run(spark, warehouse, run, "person_emails")
+    planted = emails.selectExpr("person_id", "email_address", "is_primary", "source_system", "load_id").union(
+        emails.selectExpr("99L", "cast(null as string)", "is_primary", "source_system", "load_id"))
+    planted.write.mode("append").parquet(os.path.join(warehouse, "runs", run, "person_emails"))
+    assert {tuple(r) for r in jobs._violations(spark, warehouse, run).collect()} == {
+        ("person_emails", "not_null", "person_id, email_address", 1), ("person_emails", "unique", "person_id, email_address", 2),
+        ("person_emails", "foreign_key", "person_id", 1)}

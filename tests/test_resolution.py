@@ -234,3 +234,20 @@ def test_bridged_persons_match_the_first_holders(spark, data_dir):
     found = [tuple(r) for r in canonical.bridged_persons(resolved).collect()]
     assert want and len(found) == len(want) and set(found) == want
     assert {(r[3], r[7]) for r in found} <= {("phone", "RULE_1A_EXACT_EMAIL")}
+
+
+def test_overmerged_persons_match_a_plain_count(spark, data_dir):
+    resolved = Load(spark, f"{data_dir}/sf0.001").resolved
+    own = {}
+    for r in resolved.select("person_id", "kn", "e", "p").collect():
+        own.setdefault(r.person_id, []).append((r.kn, r.e, r.p))
+    want = {}
+    for person, recs in own.items():
+        names, emails, phones = ({v for v in column if v} for column in zip(*recs))
+        if len(names) > 1:
+            tied = [(-len({n for n, *ids in recs if n and ids[k] == v}), kind, v) for k, (kind, values) in
+                    enumerate((("email", emails), ("phone", phones))) for v in values]
+            less, kind, value = min(tied)
+            want[person] = (len(recs), len(names), len(emails), len(phones), kind, value, -less)
+    found = {r.person_id: tuple(r)[2:] for r in canonical.overmerged_persons(resolved).collect()}
+    assert want and found == want
