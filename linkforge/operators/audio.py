@@ -173,6 +173,35 @@ def resubmissions(subs: DataFrame, uploads: DataFrame) -> DataFrame:
         "submission_id", "person_id", F.col("_first.submission_id").alias("first_submission_id"))
 
 
+def intake_receipts(intake: int, uploads: DataFrame, validation: DataFrame, lookup: DataFrame,
+                    stored: DataFrame | None) -> DataFrame:
+    """What becomes of each upload of an intake: 'rejected' with its reason,
+    'stored', or 'repeated' if the person's same recording is stored already.
+
+    ``stored`` (person_id, digest, stored_intake, stored_upload_id) lists the
+    recordings of earlier intakes. Of equal new ones the earliest is stored. One
+    recording may be sent any number of times; its copies are never gathered.
+    """
+    keys = ["person_id", "digest"]
+    refused = rejects(validation, lookup).join(lookup.select("upload_id", "person_id"), "upload_id")
+    fit = submissions(uploads, validation, lookup).select(F.col("submission_id").alias("upload_id"), "person_id", "created_at")
+    sent = fit.join(uploads.select("upload_id", F.sha2("content", 256).alias("digest")), "upload_id").checkpoint()
+    first = sent.groupBy(*keys).agg(F.min_by("upload_id", F.struct("created_at", "upload_id")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    origin = first.drop("_n").withColumn("stored_intake", F.lit(intake)).withColumnRenamed("_first", "stored_upload_id")
+    if stored is not None:
+        held = stored.select(*keys, F.struct("stored_intake", "stored_upload_id").alias("_held"))
+        new = F.struct("stored_intake", "stored_upload_id")
+        origin = origin.join(held, keys, "left").select(*keys, F.coalesce("_held", new).alias("_o")).select(*keys, "_o.*")
+    accepted = attach_per_key(sent, origin, keys, counts=first.select(*keys, "_n"))
+    own = (F.col("stored_intake") == intake) & (F.col("stored_upload_id") == F.col("upload_id"))
+    columns = [F.lit(intake).alias("intake"), "upload_id", "outcome", "reason", "person_id", "stored_intake", "stored_upload_id", "digest"]
+    return (accepted.withColumn("outcome", F.when(own, "stored").otherwise("repeated")).withColumn("reason", F.lit(None).cast("string"))
+            .select(*columns)
+            .unionByName(refused.withColumn("outcome", F.lit("rejected")).withColumn("stored_intake", F.lit(None).cast("int"))
+                         .withColumn("stored_upload_id", F.lit(None).cast("bigint")).withColumn("digest", F.lit(None).cast("string"))
+                         .select(*columns)))
+
+
 def object_name() -> Column:
     """Name of a submission's recording: person, time in UTC, start of the bytes'
     hash, submission and extension. No two submissions share one."""
@@ -183,6 +212,20 @@ def object_name() -> Column:
                     F.when(ext == "", ".wav").otherwise(ext))
 
 
+def _object_folder(uri: str):
+    """File system and path of a folder that Spark names by ``uri``."""
+    import pyarrow.fs as pafs
+
+    scheme, colon, rest = uri.partition(":")
+    if not colon:
+        return pafs.LocalFileSystem(), uri
+    if scheme == "file":
+        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
+    if scheme == "dbfs":  # mounted on every node
+        return pafs.LocalFileSystem(), "/dbfs/" + rest.lstrip("/")
+    return pafs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + ":" + rest)
+
+
 def store_objects(accepted: DataFrame, store_dir: str) -> DataFrame:
     """Write the bytes of accepted submissions as objects under ``store_dir``.
 
@@ -190,14 +233,7 @@ def store_objects(accepted: DataFrame, store_dir: str) -> DataFrame:
     same object. Returns (submission_id, object_name, stored_bytes).
     """
     def write(batches):
-        from urllib.parse import urlparse
-
-        import pyarrow.fs as pafs
-        parsed = urlparse(store_dir)
-        if parsed.scheme in ("", "file"):
-            fs, root = pafs.LocalFileSystem(), parsed.path
-        else:
-            fs, root = pafs.FileSystem.from_uri(store_dir)
+        fs, root = _object_folder(store_dir)
         fs.create_dir(root, recursive=True)
         for pdf in batches:
             sizes = []

@@ -8,7 +8,7 @@ parsed; normalization happens later, on the staged rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkforge.functions.delimited import clean_line, field, split_fields
@@ -39,8 +39,9 @@ def _is_blank_row(fields: Column) -> Column:
     return (F.size(fields) == 0) | F.forall(fields, lambda x: ustrip(x) == F.lit(""))
 
 
-def classify_lines(current: DataFrame, source_system: str) -> DataFrame:
-    """Parse current lines (header line 1 excluded) and tag their issue."""
+def classify_lines(current: DataFrame, source_system: str, *more: str) -> DataFrame:
+    """Parse current lines (header line 1 excluded) and tag their issue. Columns
+    named in ``more`` are kept."""
     parsed = (current.filter(F.col("line_no") > 1)
               .withColumn("fields", split_fields(clean_line(F.coalesce("line", F.lit(""))))))
     blank = _is_blank_row(F.col("fields"))
@@ -61,6 +62,7 @@ def classify_lines(current: DataFrame, source_system: str) -> DataFrame:
         F.array_join("fields", ",").alias("raw_line_content"),
         issue.alias("issue_type"),
         "landed_at",
+        *more,
     )
 
 
@@ -99,3 +101,25 @@ def quarantine_rows(classified: DataFrame, keep_landed_at: bool = False) -> Data
         action.alias("resolution_action"),
         *(["landed_at"] if keep_landed_at else []),
     )
+
+
+def delivery_effects(delivered: DataFrame, held: DataFrame) -> DataFrame:
+    """Per delivery (``file_id``), what its records do to the staging tables.
+
+    ``delivered``: classified lines of new deliveries with their file_id, which take
+    effect by landed_at, then file_id. ``held`` (lineage, raw_line_content,
+    landed_at): rows staged so far. A dropped record removes what its key held.
+    Contents are compared by digest, so long lines aren't shuffled.
+    """
+    digest = F.sha2("raw_line_content", 256)
+    dropped = F.col("issue_type").isNotNull() & (F.col("issue_type") != "COLUMN_SHIFT")
+    versions = delivered.select(*LINEAGE, "landed_at", "file_id", F.when(~dropped, digest).alias("_now")).unionByName(
+        held.select(*LINEAGE, "landed_at", F.lit(None).cast("bigint").alias("file_id"), digest.alias("_now")))
+    order = Window.partitionBy(*LINEAGE).orderBy("landed_at", F.col("file_id").asc_nulls_first())
+    now, before = F.col("_now"), F.col("_before")
+    effect = (F.when(now.isNull(), "dropped").when(before.isNull(), "inserted")
+              .when(before != now, "updated").otherwise("unchanged"))
+    seen = versions.withColumn("_before", F.lag("_now").over(order)).filter("file_id is not null").withColumn("_effect", effect)
+    return seen.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        *[F.count_if(F.col("_effect") == e).alias(e) for e in ("dropped", "inserted", "updated", "unchanged")])

@@ -12,8 +12,6 @@ from __future__ import annotations
 
 import functools
 import os
-import uuid
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +21,8 @@ from linkforge.operators.resolve import CONFIDENCES, RULES
 from linkforge.operators.skew import attach_per_key
 from linkforge.operators.staging import quarantine_rows, staged_rows
 from linkforge.plans.load import LOAD_TABLES, SOURCE_NAMES, TABLE_KEYS, Load
+from linkforge.plans.published import last_published, new_run_id, publish, run_path
 from linkforge.session import scratch_path
-from linkforge.sources.landed import read_written
 
 STAGING_TABLE = {"naukri": "raw_source1_naukri", "gig_workers": "raw_source2_gig_workers",
                  "cbnexus": "raw_source3_cbnexus"}
@@ -36,19 +34,12 @@ _LINEAGE = ["source_system", "source_file", "line_number"]
 # -- warehouse ---------------------------------------------------------------
 def latest_run(spark: SparkSession, warehouse: str) -> str | None:
     """Run id of the newest published run, or None."""
-    manifest = _manifest(spark, warehouse)
-    if manifest is None:
-        return None
-    row = manifest.agg(F.max("run_id")).first()
-    return row[0] if row else None
-
-
-def _manifest(spark: SparkSession, warehouse: str) -> DataFrame | None:
-    return read_written(spark, os.path.join(warehouse, "published"))
+    row = last_published(spark, warehouse)
+    return row.run_id if row else None
 
 
 def read_run(spark: SparkSession, warehouse: str, run_id: str, table: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(warehouse, "runs", run_id, table))
+    return spark.read.parquet(run_path(warehouse, run_id, table))
 
 
 def _with_origin(table: DataFrame, before: DataFrame | None, keys: list[str], run_id: str) -> DataFrame:
@@ -73,7 +64,7 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: str, reset: bool =
     The resolution runs over the merged staging tables. With ``reset`` the run
     starts from empty tables. ``load_id`` tells which run gave a row its values.
     """
-    run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+    run_id = new_run_id()
     prev = None if reset else latest_run(spark, warehouse)
     base = os.path.join(warehouse, "runs", run_id)
     before = (lambda t: None) if prev is None else (lambda t: read_run(spark, warehouse, prev, t))
@@ -114,8 +105,7 @@ def run_load(spark: SparkSession, tables_dir: str, warehouse: str, reset: bool =
     for t in LOAD_TABLES:
         if t not in STAGING_TABLE.values() and t != "ingestion_quarantine_log":
             _with_origin(load.table(t), before(t), TABLE_KEYS[t], run_id).write.parquet(os.path.join(base, t))
-    spark.range(1).select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("published_at")) \
-        .write.mode("append").parquet(os.path.join(warehouse, "published"))
+    publish(spark, warehouse, run_id)
     return run_id
 
 
