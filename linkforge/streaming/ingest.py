@@ -3,10 +3,10 @@
 Each source's line table is read as a file stream. A micro-batch keeps
 the newest delivery of each (file, line) within the batch, parses and
 classifies it exactly like the batch staging, and appends the classified
-lines to a change log (idempotent per batch id). The staging view keeps,
+lines to a change log (idempotent per batch id). A staging table keeps,
 per key, the line of the latest ``landed_at`` over all batches — so an
 older delivery that arrives late never overwrites a newer one — and shows
-it when it is not a dropped line. Quarantine rows are insert-if-absent:
+it, with the columns of batch staging, when it is not a dropped line. Quarantine rows are insert-if-absent:
 the first batch that logged a key and issue wins.
 """
 
@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.operators.staging import classify_lines, quarantine_rows
+from linkforge.operators.staging import classify_lines, quarantine_rows, staged_rows
 from linkforge.session import scratch_path
 from linkforge.sources.landed import LINE_TABLE, current_lines, stream_table
 from linkforge.streaming.sinks import read_batches, run_available, write_batch
@@ -25,7 +25,7 @@ from linkforge.streaming.sinks import read_batches, run_available, write_batch
 SOURCE_NAMES = list(LINE_TABLE)
 _KEY = ["source_system", "source_file", "line_number"]
 _CHANGE_SCHEMA = ("source_system string, source_file string, line_number int, "
-                  "raw_line_content string, issue_type string, landed_at timestamp")
+                  "fields array<string>, raw_line_content string, issue_type string, landed_at timestamp")
 _QUARANTINE_SCHEMA = ("source_system string, file_name string, line_number int, "
                       "issue_type string, raw_line_content string, resolution_action string")
 
@@ -39,8 +39,7 @@ def start_ingest(spark: SparkSession, tables_dir: str, state_dir: str,
 
         def handle(batch: DataFrame, batch_id: int, source=source) -> None:
             classified = classify_lines(current_lines(batch), source)
-            write_batch(classified.select(*_KEY, "raw_line_content", "issue_type", "landed_at"),
-                        os.path.join(state_dir, "changes", source), batch_id)
+            write_batch(classified, os.path.join(state_dir, "changes", source), batch_id)
             write_batch(quarantine_rows(classified),
                         os.path.join(state_dir, "quarantine", source), batch_id)
 
@@ -52,19 +51,21 @@ def start_ingest(spark: SparkSession, tables_dir: str, state_dir: str,
     return queries
 
 
+def staging_table(spark: SparkSession, state_dir: str, source: str) -> DataFrame:
+    """The current staging table of one source, as batch staging gives it, with
+    the landing time of each row."""
+    changes = read_batches(spark, os.path.join(state_dir, "changes", source), _CHANGE_SCHEMA)
+    latest = changes.groupBy(*_KEY).agg(
+        F.max_by(F.struct("fields", "raw_line_content", "issue_type"), "landed_at").alias("_l"),
+        F.max("landed_at").alias("landed_at"))
+    return staged_rows(latest.select(*_KEY, "_l.*", "landed_at"), source, keep_landed_at=True)
+
+
 def staging_view(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current staged lines of all sources: source_system, source_file,
     line_number, raw_line_content, landed_at."""
-    parts = [read_batches(spark, os.path.join(state_dir, "changes", s), _CHANGE_SCHEMA)
-             for s in SOURCE_NAMES]
-    changes = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    latest = changes.groupBy(*_KEY).agg(
-        F.max_by(F.struct("raw_line_content", "issue_type"), "landed_at").alias("_l"),
-        F.max("landed_at").alias("landed_at"))
-    staged = latest.filter(F.col("_l.issue_type").isNull()
-                           | (F.col("_l.issue_type") == "COLUMN_SHIFT"))
-    return staged.select(*_KEY, F.col("_l.raw_line_content").alias("raw_line_content"),
-                         "landed_at")
+    parts = [staging_table(spark, state_dir, s).select(*_KEY, "raw_line_content", "landed_at") for s in SOURCE_NAMES]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def quarantine_view(spark: SparkSession, state_dir: str) -> DataFrame:

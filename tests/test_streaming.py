@@ -8,7 +8,7 @@ from datetime import datetime
 from conftest import LINE_SCHEMA, TABLES
 
 from linkforge.plans.load import Load
-from linkforge.streaming.ingest import quarantine_view, staging_view, start_ingest
+from linkforge.streaming.ingest import quarantine_view, staging_table, staging_view, start_ingest
 from linkforge.streaming.sinks import run_available
 
 # Made-up people for the test.
@@ -61,6 +61,10 @@ def test_resume_and_late_deliveries(spark, tmp_path):
     expected = sorted(r for part in expected for r in part)
     assert resumed == expected
     assert resumed != first
+    for source, staged in load.staged.items():
+        table = staging_table(spark, state, source).drop("landed_at")
+        assert table.columns == staged.columns
+        assert sorted(map(str, table.collect())) == sorted(map(str, staged.collect()))
     assert ("naukri", "a1.csv", 2, "Asha Rao,asha@ex.com,9000000001,Pune,3,4.5,,sql") in resumed
 
     q_rows = sorted(tuple(r) for r in quarantine_view(spark, state).select(
