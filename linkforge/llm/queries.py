@@ -8,7 +8,6 @@ checksum of the id; ``held_out`` marks the others, on which they can be judged.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
