@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a table that is written
 as Parquet and read again as the next stage's ``docs``. All stages but the last
-return the columns of ``documents``.
+return the columns of ``documents``, and of any others that ``docs`` has, whatever
+their names. Any column may hold nulls, ids may repeat, and an empty table gives
+an empty table.
 """
 
 from __future__ import annotations
@@ -16,31 +18,40 @@ from linkforge.session import scratch_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
-    whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    """Documents whose language can be told. Null texts and those without any letter go."""
+    whole = docs.select(F.struct("*").alias("doc"), "text")
     found = byte_cnn.identify_languages(whole, byte_cnn.fit_languages(docs), id_col="doc")
     return found.filter(F.col("lang_pred") != byte_cnn.UNKNOWN).select("doc.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text, that with the largest id. A null text equals an empty one."""
     return digest_index.drop_copies(docs, digest_index.DigestIndex.open(spark, scratch_path(spark, "digests")))
 
 
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    found = simhash_index.near_duplicates(docs, shingle_words=3, max_bits=2)
-    dropped = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near-duplicates.
+
+    One without an id stays only if its whole group has none. A hash of the text
+    decides between documents with the same id.
+    """
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    found = simhash_index.near_duplicates(docs.select(place.alias("place"), "text"), "place", shingle_words=3, max_bits=2)
+    dropped = found.filter("place != component_id").select(F.col("place").alias("_dropped")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), place.alias("_place"))
+    return rows.join(dropped, F.col("_place") == F.col("_dropped"), "left_anti").select("doc.*")
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents repeated or left out so that sources meet their target shares."""
+    """Documents repeated or left out so that sources meet their target shares.
+
+    Documents without a source are a source of their own.
+    """
     return cube_mix.repeat_documents(docs, cube_mix.balanced_mix(docs, rotating_weights))
 
 
 def training_batches(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The padded batch of every document of the mix."""
+    """The padded batch of every document of the mix; a null text has length 0."""
     return length_buckets.pack(docs)
 
 

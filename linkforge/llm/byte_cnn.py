@@ -175,5 +175,5 @@ def identify_languages(docs: DataFrame, model: ByteCnn, id_col: str = "doc_id",
     if not model.languages:
         return docs.select(id_col, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     rows = docs.select(F.col(id_col), text.alias("_text"), lettered.alias("_lettered"))
-    kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(functools.partial(_identify, model=model), f"`{id_col}` {kind}, lang_pred string, score double")
+    schema = rows.select(rows.columns[0]).schema.add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(functools.partial(_identify, model=model), schema)

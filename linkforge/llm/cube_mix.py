@@ -144,5 +144,6 @@ def balanced_mix(docs: DataFrame, weigh: Callable[[list], Sequence[float]], volu
 def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """Each row of ``docs`` as often as ``mix`` takes it."""
     copies = mix.filter("copies > 0").select(F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), "copies")
-    return (docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select(docs.columns))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("_of"), F.col(source_col).alias("_from"))
+    return (rows.join(copies, F.col("_of").eqNullSafe(F.col("_id")) & F.col("_from").eqNullSafe(F.col("_source")))
+            .select("doc", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select("doc.*"))

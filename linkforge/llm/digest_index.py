@@ -75,13 +75,13 @@ def drop_copies(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
 
     Rows with a null id and repeated rows are told apart by their text too.
     """
-    found = index.add(docs, id_col, text_col)
-    kept = found.filter("kept").select(F.col(id_col).alias("_id"), F.col("digest").alias("_digest"))
-    digest = F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256)
-    stays = docs.join(kept, F.col(id_col).eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left_semi")
-    twice = found.groupBy(id_col, "digest").count().filter("count > 1").select(F.col(id_col).alias("_id"), F.col("digest").alias("_digest"))
-    if twice.isEmpty():
-        return stays
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (digest == F.col("_digest"))
-    return stays.join(twice, same, "left_anti").unionByName(
-        stays.join(twice, same, "left_semi").dropDuplicates([id_col, text_col]))
+    found = index.add(docs, id_col, text_col).select(F.col(id_col).alias("_of"), F.col("digest").alias("_held"), "kept")
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("_id"),
+                       F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256).alias("_digest"))
+    same = F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_digest") == F.col("_held"))
+    stays = rows.join(found.filter("kept"), same, "left_semi")
+    twice = found.groupBy("_of", "_held").count().filter("count > 1")
+    if not twice.isEmpty():
+        stays = stays.join(twice, same, "left_anti").union(
+            stays.join(twice, same, "left_semi").dropDuplicates(["_id", "_digest"]))
+    return stays.select("doc.*")

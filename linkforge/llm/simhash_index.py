@@ -128,13 +128,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per row of ``docs``: its id, ``fingerprint`` and ``component_id``,
     the smallest id reachable over links of up to ``max_bits`` differing bits.
 
-    Ids are whole numbers and may repeat. Rows with a null id are linked like
-    others; a component without any id has a null ``component_id``.
+    Ids are of any type that has an order, and may repeat. Rows with a null id are
+    linked like others; a component without any id has a null ``component_id``.
     """
     checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
     # Groups are found over fingerprints, as ids may be null or repeat, and named by their smallest id afterwards.
-    distinct = prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(F.col(id_col).cast("bigint")).alias("_least")).checkpoint()
+    distinct = prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(id_col).alias("_least")).checkpoint()
     found = components(link_fingerprints(distinct.select("fp"), max_bits, segments, crowd)).withColumnRenamed("node", "fp")
     labelled = distinct.join(found, "fp", "left").select("fp", "_least", F.coalesce("component", "fp").alias("component")).checkpoint()
     smallest = labelled.groupBy("component").agg(F.min("_least").alias("component_id")).checkpoint()
