@@ -143,10 +143,10 @@ def person_root_keys(resolved: DataFrame) -> DataFrame:
         .join(stats, "person_id"))
 
 
-def lineage_trace(resolved: DataFrame, max_hot: int = 1024) -> DataFrame:
+def lineage_trace(members: DataFrame, resolved: DataFrame, max_hot: int = 1024) -> DataFrame:
     """Every record with its person's name, raw content and source count."""
-    per_person = (person_stats(resolved)
-                  .join(persons(resolved).select("person_id", "canonical_name"), "person_id"))
+    per_person = (person_stats(members)
+                  .join(persons(members).select("person_id", "canonical_name"), "person_id"))
     counts = per_person.select("person_id", F.col("records").alias("_n"))
     out = attach_per_key(
         resolved.select("person_id", *NATURAL_KEY, "match_rule_applied", "raw_line_content"),

@@ -19,6 +19,8 @@ from linkforge.operators.ordering import with_position
 
 _PROFILE_INPUTS = ["exp_raw", "ctc_raw", "rate_raw", "status_raw", "verified_raw",
                    "projects_raw"]
+# Values that take no part in matching.
+PAYLOAD = ["raw_line_content", "skills", *_PROFILE_INPUTS]
 
 
 def _unify(staged: dict[str, DataFrame]) -> DataFrame:
@@ -74,15 +76,15 @@ def normalized_records(staged: dict[str, DataFrame]) -> DataFrame:
 
 def build_records(staged: dict[str, DataFrame],
                   files: DataFrame | None = None) -> DataFrame:
-    """Normalized records of all sources with global order ``o``, checkpointed
-    and hash-partitioned on ``o``.
+    """Normalized records of all sources with global order ``o``, without their
+    payload, checkpointed and hash-partitioned on ``o``.
 
     ``files`` (rank, source_file) may list more files than hold staged rows;
     only the order of the files matters. Taken from the landed file names it
     costs a scan of one dictionary-encoded column instead of a second pass
     over the parsed lines.
     """
-    u = normalized_records(staged)
+    u = normalized_records(staged).drop(*PAYLOAD)
     if files is None:
         files = u.select("rank", "source_file")
     files = files.distinct()

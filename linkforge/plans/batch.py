@@ -148,7 +148,7 @@ def parse_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- resolution and canonical tables ---------------------------------------
 def person_source_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staged record resolved to a person, with rule and confidence."""
-    return canonical.person_source_mappings(Load(spark, tables_dir).resolved)
+    return canonical.person_source_mappings(Load(spark, tables_dir).members)
 
 
 def match_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,15 +158,15 @@ def match_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical persons from their creating records."""
-    return canonical.persons(Load(spark, tables_dir).resolved)
+    return canonical.persons(Load(spark, tables_dir).members)
 
 
 def person_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return canonical.person_emails(Load(spark, tables_dir).resolved)
+    return canonical.person_emails(Load(spark, tables_dir).members)
 
 
 def person_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return canonical.person_phones(Load(spark, tables_dir).resolved)
+    return canonical.person_phones(Load(spark, tables_dir).members)
 
 
 def candidate_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,17 +178,17 @@ def candidate_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return canonical.entity_conflicts(Load(spark, tables_dir).resolved)
+    return canonical.entity_conflicts(Load(spark, tables_dir).members)
 
 
 def bridged_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose email or phone first belonged to another person, for review."""
-    return canonical.bridged_persons(Load(spark, tables_dir).resolved)
+    return canonical.bridged_persons(Load(spark, tables_dir).members)
 
 
 def overmerged_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persons with records under different names, and what ties most of them."""
-    return canonical.overmerged_persons(Load(spark, tables_dir).resolved)
+    return canonical.overmerged_persons(Load(spark, tables_dir).members)
 
 
 def land_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,23 +198,24 @@ def land_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return canonical.match_rule_counts(Load(spark, tables_dir).resolved)
+    return canonical.match_rule_counts(Load(spark, tables_dir).members)
 
 
 def lineage_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return canonical.lineage_trace(Load(spark, tables_dir).resolved)
+    load = Load(spark, tables_dir)
+    return canonical.lineage_trace(load.members, load.resolved)
 
 
 def person_root_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return canonical.person_root_keys(Load(spark, tables_dir).resolved)
+    return canonical.person_root_keys(Load(spark, tables_dir).members)
 
 
 def source_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return canonical.source_coverage(Load(spark, tables_dir).resolved)
+    return canonical.source_coverage(Load(spark, tables_dir).members)
 
 
 def primary_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return canonical.primary_backfill(Load(spark, tables_dir).resolved)
+    return canonical.primary_backfill(Load(spark, tables_dir).members)
 
 
 # -- data quality and profiling --------------------------------------------
@@ -256,7 +257,7 @@ def key_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_phone_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phones listed for more than one person."""
     return profiling.shared_phone_persons(
-        canonical.person_phones(Load(spark, tables_dir).resolved))
+        canonical.person_phones(Load(spark, tables_dir).members))
 
 
 def identifier_cardinality_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,6 +280,6 @@ def delivery_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of one load per source system."""
     load = Load(spark, tables_dir)
-    r = load.resolved
+    r = load.members
     return profiling.load_summary(load.current, load.staged, load.quarantine, r,
                                   canonical.entity_conflicts(r))

@@ -249,7 +249,7 @@ def staging_upsert_delta(spark: SparkSession, tables_dir: str,
 
 def _root_keyed(load: Load) -> DataFrame:
     """Per record: rule and root key 'source|file|line' of its person."""
-    r = load.resolved
+    r = load.members
     roots = canonical.person_root_keys(r).select(
         "person_id",
         F.concat_ws("|", "root_source_system", "root_file",
@@ -279,11 +279,10 @@ _PROFILE_COLUMNS = ["experience_years", "expected_ctc_lpa", "hourly_rate_inr",
 
 
 def _profiles_by_root(load: Load) -> DataFrame:
-    r = load.resolved
-    roots = canonical.person_root_keys(r).select(
+    roots = canonical.person_root_keys(load.members).select(
         "person_id", F.concat_ws("|", "root_source_system", "root_file",
                                  F.col("root_line_number").cast("string")).alias("root_key"))
-    return canonical.candidate_profiles(r).join(roots, "person_id").drop("person_id")
+    return canonical.candidate_profiles(load.resolved).join(roots, "person_id").drop("person_id")
 
 
 def profile_upsert_delta(spark: SparkSession, tables_dir: str,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkforge.operators import canonical
-from linkforge.operators.records import build_records, normalized_records
+from linkforge.operators.records import PAYLOAD, build_records, normalized_records
 from linkforge.operators.resolve import MATCH_KEYS, NATURAL_KEY, assign_persons, match_edges
 from linkforge.operators.staging import classify_lines, quarantine_rows, staged_rows
 from linkforge.session import checkpoint_dir
@@ -112,23 +112,30 @@ class Load:
         return match_edges(self.records, self.max_hot).checkpoint(eager=True)
 
     @cached_property
-    def _resolved(self) -> tuple[DataFrame, int]:
-        resolved, n = assign_persons(self.edges, self.max_hot)
-        payload = self.records.drop("rank", *NATURAL_KEY, *MATCH_KEYS)
-        return resolved.join(payload, "o").checkpoint(eager=True), n
+    def _members(self) -> tuple[DataFrame, int]:
+        members, n = assign_persons(self.edges, self.max_hot)
+        return members.join(self.records.select("o", "name", "city"), "o").checkpoint(eager=True), n
 
     @property
+    def members(self) -> DataFrame:
+        """Every record with its names, match keys, rule and person."""
+        return self._members[0]
+
+    @cached_property
     def resolved(self) -> DataFrame:
-        return self._resolved[0]
+        """``members`` with raw content, skills and profile inputs. Only those
+        that a table reads are taken from staging and joined."""
+        payload = normalized_records(self.staged).select(*NATURAL_KEY, *PAYLOAD)
+        return self.members.join(payload, NATURAL_KEY)
 
     @property
     def person_count(self) -> int:
-        return self._resolved[1]
+        return self._members[1]
 
     # -- canonical tables --------------------------------------------------
     def table(self, name: str) -> DataFrame:
         """A written table of the load by its name."""
-        r = self.resolved
+        r = self.members
         builders = {
             "raw_source1_naukri": lambda: self.staged["naukri"],
             "raw_source2_gig_workers": lambda: self.staged["gig_workers"],
@@ -138,8 +145,8 @@ class Load:
             "person_source_mappings": lambda: canonical.person_source_mappings(r),
             "person_emails": lambda: canonical.person_emails(r),
             "person_phones": lambda: canonical.person_phones(r),
-            "candidate_skills": lambda: canonical.candidate_skills(r),
-            "candidate_profiles": lambda: canonical.candidate_profiles(r),
+            "candidate_skills": lambda: canonical.candidate_skills(self.resolved),
+            "candidate_profiles": lambda: canonical.candidate_profiles(self.resolved),
             "entity_conflicts": lambda: canonical.entity_conflicts(r),
         }
         return builders[name]()

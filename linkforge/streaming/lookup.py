@@ -23,7 +23,7 @@ _RESULT_SCHEMA = "upload_id bigint, phone string, status string, candidates int,
 
 
 def write_phone_index(load: Load, path: str) -> None:
-    r = load.resolved
+    r = load.members
     audio.phone_index(canonical.person_phones(r), canonical.persons(r)).write.parquet(path)
 
 

@@ -80,7 +80,7 @@ def classification_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply every landed reply through the stream; return the classification table."""
     state = scratch_path(spark, "reply-stream")
     mappings_path = os.path.join(state, "mappings")
-    canonical.person_source_mappings(Load(spark, tables_dir).resolved).write.parquet(
+    canonical.person_source_mappings(Load(spark, tables_dir).members).write.parquet(
         mappings_path)
     run_available(start_replies(spark, tables_dir, state, mappings_path))
     return classification_view(spark, state)
