@@ -7,18 +7,19 @@ comes from the longest kept state that the text ends in. States give part of
 their mass to words not seen after them, spread as the shorter state predicts,
 down to the smoothed frequencies of all words.
 
-Frequencies of all words are counted and kept as a table that grows with the
-corpus. Contexts and words that make up a share of ``LEAST_SHARE`` of all tokens
-or more also go to every task; by that share there are a million of them per
-length at most. Rarer words are looked up by a join. Words are known by 64-bit
-hashes.
+Every gram (a context and its next word) seen ``LEAST_COUNT`` times is kept,
+however large the corpus is. So the tree is a table that grows with it. A gram
+adds the same to the score of a text wherever it stands: what it gains over the
+shorter gram, and as a state what it leaves to others. The commonest grams go to
+every task, and the rest is looked up by a join. Grams are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,26 +31,28 @@ from linkforge.llm import flat_text as ft
 from linkforge.session import checkpoint_dir
 
 DEPTH = 2
-LEAST_SHARE = 1e-6
 LEAST_COUNT = 5
 #: Least gain in nats per occurrence for which a context becomes a state.
 DIVERGENCE = 0.02
 DISCOUNT = 0.5
+#: Words and longer grams that are sent to every task, at most.
+MOST_COMMON = 250_000
+#: Bits (as a power of two) of the filter that spares most lookups of grams that
+#: are not kept. If it fills up, more are looked up; results stay the same.
+FILTER_BITS = 26
 #: Hash of the token that ends every text.
 END = np.uint64(0x0E4D0E4D0E4D0E4D)
 
 
 @dataclass
-class Tree:
-    """Common grams by length. ``keys[0]`` are the hashes of common words; a gram
-    of n words is the index of its first n - 1 words times their number plus the
-    index of its last word. ``chance[n - 1]`` is log10 P(last word | the rest);
-    ``rest[n - 1]`` what is left for other words after the gram, if it is a state."""
+class Common:
+    """The commonest grams by sorted hash: log10 of a word's count plus one (0 for
+    longer grams) and what the gram adds to a score. ``kept`` is the filter of longer grams."""
 
-    keys: list[np.ndarray] = field(default_factory=list)
-    chance: list[np.ndarray] = field(default_factory=list)
-    rest: list[np.ndarray] = field(default_factory=list)
-    state: list[np.ndarray] = field(default_factory=list)
+    keys: np.ndarray
+    log: np.ndarray
+    gain: np.ndarray
+    kept: np.ndarray
 
 
 def _index(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -67,151 +70,196 @@ def _tokens(block: ft.Block) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, found.of_doc[1:], END), found.of_doc + np.arange(len(found.of_doc))
 
 
-def _grams(tokens: np.ndarray, first: np.ndarray, keys: list[np.ndarray]) -> list[np.ndarray]:
-    """For each gram length, the index of the common gram that ends at each token, or -1."""
-    out = [_index(keys[0], tokens)]
-    for known in keys[1:]:
-        out.append(_index(known, _longer(out, first, len(keys[0]))))
-    return out
+def _key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Hash of the gram that is ``context`` without its last word and ``suffix`` without its first."""
+    return ft.mix(context * ft.BASE + suffix)
 
 
-def _longer(grams: list[np.ndarray], first: np.ndarray, words: int) -> np.ndarray:
-    """Key of the next longer gram that ends at each token, or -1 where a part of it is not common."""
-    before = np.full(len(grams[-1]), -1)
-    before[1:] = grams[-1][:-1]
-    before[first] = -1
-    return np.where((before >= 0) & (grams[-1] >= 0), before * words + grams[0], -1)
+def _grams(tokens: np.ndarray, first: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """By length, the hash of the gram that ends at each token, and whether it lies within one text."""
+    keys, whole = np.zeros((longest, len(tokens)), np.uint64), np.ones((longest, len(tokens)), bool)
+    keys[0] = tokens
+    for n in range(1, longest):
+        keys[n, 1:] = _key(keys[n - 1, :-1], keys[n - 1, 1:])
+        whole[n, 1:] = whole[n - 1, :-1]
+        whole[n, first] = False
+    return keys, whole
 
 
-def _count(batches: Iterator[pa.RecordBatch], tree: Broadcast | None) -> Iterator[pa.RecordBatch]:
-    """Counts of words, or of the grams one longer than those of the tree."""
+def _segment(keys: pa.Table) -> pa.Table:
+    """The bits of one segment of the filter."""
+    slots = keys.column(1).to_numpy()
+    bits = np.zeros(1 << (FILTER_BITS - 8), np.uint8)
+    bits[slots & (len(bits) - 1)] = 1
+    return pa.table({"at": keys.column(0)[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bit for the leading bits of every key, put together from 256 segments."""
+    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    rows = (keys.select(F.shiftrightunsigned("key", 56).alias("at"), slot.alias("slot"))
+            .groupBy("at").applyInArrow(_segment, "at bigint, bits binary"))
+    bits = np.zeros((256, 1 << (FILTER_BITS - 11)), np.uint8)
+    for r in rows.toLocalIterator():
+        bits[r["at"]] = np.frombuffer(r["bits"], np.uint8)
+    return bits.ravel()
+
+
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys >> np.uint64(64 - FILTER_BITS)
+    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _count(batches: Iterator[pa.RecordBatch], length: int, kept: Broadcast | None) -> Iterator[pa.RecordBatch]:
+    """Counts of the grams of a length whose context and suffix pass the filter; a word is its own suffix."""
     for batch in batches:
-        found = []
+        parts = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
         for block in ft.blocks(batch.column(0)):
             tokens, of_doc = _tokens(block)
-            if tree is None:
-                found.append(tokens.view(np.int64))
-            else:
-                keys = tree.value.keys
-                longer = _longer(_grams(tokens, of_doc[:-1], keys), of_doc[:-1], len(keys[0]))
-                found.append(longer[longer >= 0])
-        keys, counts = np.unique(np.concatenate(found) if found else np.zeros(0, np.int64), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], ["key", "n"])
-
-
-def _grow(tree: Tree, keys: np.ndarray, counts: np.ndarray, of: list[np.ndarray], suffix: list[np.ndarray], divergence: float) -> None:
-    """Add the common grams of the next length. The grams one shorter are their
-    contexts; those that pass the divergence test become states."""
-    words, depth = len(tree.keys[0]), len(tree.keys)
-    context, word = keys // words, keys % words
-    # The gram without its first word is common too.
-    shorter = word if depth == 1 else _index(tree.keys[-1], suffix[-1][context] * words + word)
-    follows = of[-1].astype(float)
-    parent = 10 ** tree.chance[-1][shorter]
-    own = (counts - DISCOUNT) / follows[context]
-    sums = lambda v: np.bincount(context, v, minlength=len(follows))
-    left = np.clip(1 - sums(own), 1e-12, 1) / np.clip(1 - sums(parent), 1e-9, 1)
-    gain = sums(counts * np.log(own / parent)) + (follows - sums(counts)) * np.log(left)
-    state = (np.bincount(context, minlength=len(follows)) > 0) & (gain > divergence * follows)
-    tree.state.append(state)
-    tree.rest.append(np.log10(left))
-    tree.chance.append(np.where(state[context], np.log10(own), tree.chance[-1][shorter]))
-    tree.keys.append(keys)
-    of.append(counts)
-    suffix.append(shorter)
-
-
-def _score(batches: Iterator[pa.RecordBatch], tree: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Per text: tokens, common tokens, the sum of their log10 frequencies, what the
-    contexts add to that, and the rare words."""
-    model: Tree = tree.value
+            if length == 1:
+                parts.append((np.zeros(len(tokens), np.uint64), tokens))
+                continue
+            keys, whole = _grams(tokens, of_doc[:-1], length - 1)
+            use = whole[-1] & _passes(kept.value, keys[-1])
+            both = use.copy()
+            both[1:] &= use[:-1]
+            both[of_doc[:-1]] = False
+            at = np.flatnonzero(both)
+            parts.append((keys[-1][at - 1], keys[-1][at]))
+        context, suffix = (np.concatenate(p) for p in zip(*parts))
+        _, at, counts = np.unique(_key(context, suffix), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(context[at].view(np.int64)), pa.array(suffix[at].view(np.int64)),
+                                          pa.array(counts, pa.int64())], ["context", "suffix", "n"])
+
+
+def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Grams with their hash as ``key``."""
+    for batch in batches:
+        context, suffix = (batch.column(i).to_numpy(zero_copy_only=False).view(np.uint64) for i in (0, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(_key(context, suffix).view(np.int64)), *batch.columns], ["key", *batch.schema.names])
+
+
+def _score(batches: Iterator[pa.RecordBatch], common: Broadcast, longest: int) -> Iterator[pa.RecordBatch]:
+    """Per text: tokens, common words, the sum of their log10 counts, what common
+    grams add to that, and the grams to look up."""
+    model: Common = common.value
     for batch in batches:
         parts, rare, sizes = [], [], []
         for block in ft.blocks(batch.column(2)):
             tokens, of_doc = _tokens(block)
-            grams = _grams(tokens, of_doc[:-1], model.keys)
-            known = grams[0] >= 0
-            base = np.where(known, model.chance[0][grams[0]], 0.0)
-            now = base
-            for n in range(1, len(model.keys)):
-                context = np.full(len(tokens), -1)
-                context[1:] = grams[n - 1][:-1]
-                context[of_doc[:-1]] = -1
-                in_state = (context >= 0) & model.state[n - 1][context]
-                now = np.where(in_state, np.where(grams[n] >= 0, model.chance[n][grams[n]], now + model.rest[n - 1][context]), now)
+            keys, use = _grams(tokens, of_doc[:-1], longest)
+            use[1:] &= _passes(model.kept, keys[1:])
+            at = np.full(keys.shape, -1)
+            at[use] = _index(model.keys, keys[use])
+            known = at >= 0
+            log, gain = np.zeros(len(tokens)), np.zeros(keys.shape)
+            log[known[0]] = model.log[at[0][known[0]]]
+            gain[known] = model.gain[at[known]]
             total = lambda v: np.add.reduceat(v, of_doc[:-1])
-            parts.append((np.diff(of_doc), total(known.astype(np.int64)), total(base), total(now - base)))
-            rare.append(tokens[~known].view(np.int64))
-            sizes.append(total((~known).astype(np.int64)))
+            parts.append((np.diff(of_doc), total(known[0].astype(np.int64)), total(log), total(gain.sum(0))))
+            open_ = use & ~known
+            rare.append(keys.T[open_.T].view(np.int64))
+            sizes.append(total(open_.sum(0)))
         if parts:
             ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), *(pa.array(np.concatenate(c)) for c in zip(*parts)),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rare)))],
-                [*batch.schema.names[:2], "n_tokens", "n_common", "base", "gain", "rare"])
+                [*batch.schema.names[:2], "n_tokens", "n_common", "log", "gain", "rare"])
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """Counts of all words (``key``, ``n``), their totals, and the tree of common grams."""
+    """The tree as one table of grams per length, words first, and the totals of all words.
+
+    ``key``, ``context`` and ``suffix`` are hashes, ``n`` the count, ``chance`` is
+    log10 P(last word | the rest), ``gain`` what that adds to the shorter gram's
+    and ``rest`` what is left for other words after the gram, null if it is no state.
+    """
 
-    words: DataFrame
+    grams: list[DataFrame]
     tokens: int
     distinct: int
-    least: int
-    tree: Tree
 
 
-def fit(docs: DataFrame, text_col: str = "text", depth: int = DEPTH, least_share: float = LEAST_SHARE,
-        least_count: int = LEAST_COUNT, divergence: float = DIVERGENCE) -> SuffixTreeModel:
-    """Learn from all texts of ``docs``, one pass per context length. A null text
+def fit(docs: DataFrame, text_col: str = "text", depth: int = DEPTH, least_count: int = LEAST_COUNT,
+        divergence: float = DIVERGENCE) -> SuffixTreeModel:
+    """Learn from all texts of ``docs``, one pass per gram length. A null text
     is an empty one, which has its end only."""
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select(F.col(text_col).cast("string").alias("_text"))
-    counted = lambda tree: (texts.mapInArrow(functools.partial(_count, tree=tree), "key bigint, n bigint")
-                            .groupBy("key").agg(F.sum("n").alias("n")))
-    words = counted(None).checkpoint()
+    counted = lambda length, kept: (
+        texts.mapInArrow(functools.partial(_count, length=length, kept=kept), "context bigint, suffix bigint, n bigint")
+        .groupBy("context", "suffix").agg(F.sum("n").alias("n")))
+    words = counted(1, None).checkpoint()
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(least_count, int(np.ceil(least_share * tokens)))
-
-    def common(counts: DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
-        rows = counts.filter(F.col("n") >= least).toPandas()  # 1 / least_share rows at most
-        keys = rows["key"].to_numpy(np.int64).view(kind)
-        order = np.argsort(keys)
-        return keys[order], rows["n"].to_numpy(np.int64)[order]
-
-    keys, counts = common(words, np.uint64)
-    tree = Tree([keys], [np.log10((counts + 1) / (tokens + distinct + 1))])
-    of, suffix = [counts], [np.arange(len(keys))]
-    for _ in range(depth if len(keys) else 0):
-        sent = spark.sparkContext.broadcast(tree)
-        keys, counts = common(counted(sent), np.int64)
-        sent.unpersist()
-        if not len(keys):
-            break
-        _grow(tree, keys, counts, of, suffix, divergence)
-    return SuffixTreeModel(words, tokens, distinct, least, tree)
-
-
-def score(docs: DataFrame, model: SuffixTreeModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    last = words.select(F.col("suffix").alias("key"), "context", "suffix", "n",
+                        F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("chance"), F.lit(0.0).alias("gain"))
+    grams = []
+    for length in range(2, depth + 2):
+        known = last.filter(F.col("n") >= least_count)
+        kept = spark.sparkContext.broadcast(_filter(known))
+        longer = (counted(length, kept).filter(F.col("n") >= least_count)
+                  .mapInArrow(_named, "key bigint, context bigint, suffix bigint, n bigint")
+                  .join(known.select(F.col("key").alias("suffix"), F.col("chance").alias("lower")), "suffix").checkpoint())
+        kept.unpersist()
+        states = _states(longer, known, divergence).checkpoint()
+        grams.append(last.join(states.select(F.col("context").alias("key"), "rest"), "key", "left"))
+        own = F.log10((F.col("n") - DISCOUNT) / F.col("follows"))
+        last = longer.join(states, "context", "left").select(
+            "key", "context", "suffix", "n", F.coalesce(own, "lower").alias("chance"),
+            F.coalesce(own - F.col("rest") - F.col("lower"), F.lit(0.0)).alias("gain")).checkpoint()
+    return SuffixTreeModel([*grams, last.withColumn("rest", F.lit(None).cast("double"))], tokens, distinct)
+
+
+def _states(longer: DataFrame, known: DataFrame, divergence: float) -> DataFrame:
+    """Contexts of the longer grams that pass the divergence test, how often a
+    word follows them, and log10 of the mass left to each word not seen there."""
+    n, lower = F.col("n"), F.col("lower")
+    sums = longer.groupBy("context").agg(
+        F.sum("n").alias("seen"), F.sum(n - DISCOUNT).alias("own"), F.sum(F.pow(F.lit(10.0), lower)).alias("parent"),
+        F.sum(n * (F.log(n - DISCOUNT) - lower * math.log(10))).alias("told"))
+    follows, seen = F.col("follows"), F.col("seen")
+    left = F.greatest(1 - F.col("own") / follows, F.lit(1e-12)) / F.greatest(1 - F.col("parent"), F.lit(1e-9))
+    return (sums.join(known.select(F.col("key").alias("context"), n.alias("follows")), "context").withColumn("left", left)
+            .filter(F.col("told") - seen * F.log(follows) + (follows - seen) * F.log("left") > divergence * follows)
+            .select("context", "follows", F.log10("left").alias("rest")))
+
+
+def score(docs: DataFrame, model: SuffixTreeModel, id_col: str = "doc_id", text_col: str = "text",
+          most_common: int = MOST_COMMON) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_tokens`` (with the end), ``n_known``
     (seen in training), ``base_score`` (log10 probability of the tokens by their
     frequencies alone) and ``score`` (log10 probability by the tree).
 
     A null text is empty. Ids may be null or repeat; other columns are not read.
+    ``most_common`` grams at most are sent to every task; it does not change results.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col), F.monotonically_increasing_id().alias("_row"), F.col(text_col).cast("string").alias("_text"))
-    kind = rows.schema[0].dataType.simpleString()
-    tree = model.tree if len(model.tree.keys[0]) else Tree([np.zeros(1, np.uint64)], [np.zeros(1)])
-    scored = rows.mapInArrow(functools.partial(_score, tree=spark.sparkContext.broadcast(tree)),
-                             f"`{id_col}` {kind}, _row bigint, n_tokens bigint, n_common bigint, base double, gain double, rare array<bigint>").checkpoint()
-    total = float(np.log10(model.tokens + model.distinct + 1))
+    gain = (F.col("gain") + F.coalesce("rest", F.lit(0.0))).alias("gain")
+    words = model.grams[0].select("key", "n", F.log10(F.col("n") + 1).alias("log"), gain)
+    longer = [g.select("key", "n", F.lit(None).cast("double").alias("log"), gain).filter("gain != 0") for g in model.grams[1:]]
+    weights = functools.reduce(DataFrame.union, longer, words).checkpoint()
+    sizes = weights.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    fit_in = sizes["n"][sizes["count"].cumsum() <= most_common]
+    least = int(fit_in.min()) if len(fit_in) else 1 << 62
+    rows = weights.filter(F.col("n") >= least).toPandas()  # most_common rows at most
+    keys = rows["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    common = Common(keys[order], np.nan_to_num(rows["log"].to_numpy(float))[order], rows["gain"].to_numpy(float)[order],
+                    _filter(weights.filter("log IS NULL")))
+
+    texts = docs.select(F.col(id_col), F.monotonically_increasing_id().alias("_row"), F.col(text_col).cast("string").alias("_text"))
+    kind = texts.schema[0].dataType.simpleString()
+    scored = texts.mapInArrow(functools.partial(_score, common=spark.sparkContext.broadcast(common), longest=len(model.grams)),
+                              f"`{id_col}` {kind}, _row bigint, n_tokens bigint, n_common bigint, log double, gain double, rare array<bigint>").checkpoint()
     rare = (scored.select("_row", F.explode("rare").alias("key"))
-            .join(model.words.filter(F.col("n") < model.least), "key")
-            .groupBy("_row").agg(F.count(F.lit(1)).alias("_seen"), F.sum(F.log10(F.col("n") + 1)).alias("_log")))
-    base = F.col("base") + F.coalesce("_log", F.lit(0.0)) - (F.col("n_tokens") - F.col("n_common")) * total
+            .join(weights.filter(F.col("n") < least), "key")
+            .groupBy("_row").agg(F.count("log").alias("_seen"), F.sum("log").alias("_log"), F.sum("gain").alias("_gain")))
+    none = F.lit(0.0)
+    total = float(np.log10(model.tokens + model.distinct + 1))
+    base = F.col("log") + F.coalesce("_log", none) - F.col("n_tokens") * total
     return scored.drop("rare").join(rare, "_row", "left").select(
         id_col, "n_tokens", (F.col("n_common") + F.coalesce("_seen", F.lit(0))).alias("n_known"),
-        base.alias("base_score"), (base + F.col("gain")).alias("score"))
+        base.alias("base_score"), (base + F.col("gain") + F.coalesce("_gain", none)).alias("score"))

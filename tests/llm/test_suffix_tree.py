@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_rows as rows
 from linkforge.llm.suffix_tree import fit, score
@@ -55,22 +56,37 @@ def test_probabilities_after_a_state_sum_to_one(spark):
         while len(words) < 60:
             words.append("abcdef"[(ord(words[-1]) + 1) % 6] if rng.random() < 0.6 else rng.choice("abcdef"))
         texts.append(" ".join(words))
-    tree = fit(rows.documents(spark, texts)).tree
-    words = len(tree.keys[0])
-    assert tree.state[0].sum() >= 6
-    known = 10 ** tree.chance[0]
-    for state in np.flatnonzero(tree.state[0]):
-        own = tree.keys[1] // words == state
-        seen = 10 ** tree.chance[1][own]
-        others = np.delete(known, tree.keys[1][own] % words)
+    words, pairs = (g.filter("n >= 5").toPandas() for g in fit(rows.documents(spark, texts)).grams[:2])
+    states = words[words["rest"].notna()]
+    assert len(states) >= 6
+    known = 10 ** words.set_index("key")["chance"]
+    for state in states.itertuples():
+        own = pairs[pairs["context"] == state.key]
+        seen = 10 ** own["chance"]
+        others = known.drop(own["suffix"])
         unseen_words = 1 - known.sum()
-        assert math.isclose(seen.sum() + 10 ** tree.rest[0][state] * (others.sum() + unseen_words), 1, rel_tol=1e-6)
+        assert math.isclose(seen.sum() + 10 ** state.rest * (others.sum() + unseen_words), 1, rel_tol=1e-6)
 
 
 def test_independent_words_need_no_context(spark):
     rng = random.Random(5)
     texts = [" ".join(rng.choices("abcdef", k=100)) for _ in range(300)]
-    assert fit(rows.documents(spark, texts)).tree.state[0].sum() <= 1
+    assert fit(rows.documents(spark, texts)).grams[0].filter("rest IS NOT NULL").count() <= 1
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    many = spark.range(1200).select(F.col("id").alias("doc_id"), F.repeat(F.lit("filler "), 6000).alias("text"))
+    few = rows.documents(spark, ["alpha beta gamma"] * 6).select("doc_id", "text")
+    found = score(few.limit(1), fit(many.union(few))).first()
+    assert found.score > found.base_score + 10
+
+
+def test_grams_that_are_looked_up_score_like_those_sent_to_tasks(spark):
+    model, new = fit(rows.documents(spark, phrases(300, 1))), rows.documents(spark, phrases(20, 2) + ["a b unseen", None])
+    sent, some, none = ({r.doc_id: r for r in score(new, model, most_common=m).collect()} for m in (1_000_000, 20, 0))
+    for i, r in sent.items():
+        for other in (some[i], none[i]):
+            assert other[:3] == r[:3] and np.allclose(other[3:], r[3:])
 
 
 def test_empty_tables(spark):
