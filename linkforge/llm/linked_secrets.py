@@ -25,8 +25,8 @@ STRONG = {
 }
 #: Weak kinds: pattern, and the roles that must stand near.
 WEAK = {
-    "key": (r"(?<![A-Za-z0-9/+=_-])(?=[A-Za-z/+]*[0-9])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=_-])", ("identifier",)),
-    "account": (r"""\b(?i:user|username|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@+-]{3,}""", ("secret",)),
+    "key": (r"(?<![A-Za-z0-9/+_-])(?=[A-Za-z/+]*[0-9])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=_-])", ("identifier",)),
+    "account": (r"""(?<![A-Za-z0-9])(?i:user|username|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@+-]{3,}""", ("secret",)),
     "endpoint": (r"""\b[a-z][a-z0-9+]{1,9}://[A-Za-z0-9_.:@/?&=%-]{4,}""", ("identifier", "secret")),
 }
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret", "key": "secret", "account": "identifier",
