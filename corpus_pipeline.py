@@ -18,9 +18,16 @@ from linkforge.session import scratch_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told. Null texts and those without any letter go."""
+    """Documents whose language can be told. Null texts and those without any letter go.
+
+    If no document has both a text and a language, there is nothing to learn
+    from, and all texts with a letter stay.
+    """
+    model = byte_cnn.fit_languages(docs)
+    if not model.languages:
+        return docs.filter(byte_cnn.has_letters(F.col("text")))
     whole = docs.select(F.struct("*").alias("doc"), "text")
-    found = byte_cnn.identify_languages(whole, byte_cnn.fit_languages(docs), id_col="doc")
+    found = byte_cnn.identify_languages(whole, model, id_col="doc")
     return found.filter(F.col("lang_pred") != byte_cnn.UNKNOWN).select("doc.*")
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkforge.llm import flat_text as ft
@@ -164,6 +164,11 @@ def _identify(batches: Iterator[pa.RecordBatch], model: ByteCnn) -> Iterator[pa.
             [batch.schema.names[0], "lang_pred", "score"])
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; a null text has none."""
+    return F.coalesce(text.cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: ByteCnn, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id, ``lang_pred`` and ``score`` (its probability) of every row of ``docs``.
 
@@ -171,9 +176,8 @@ def identify_languages(docs: DataFrame, model: ByteCnn, id_col: str = "doc_id",
     repeat; columns other than the two named are not read.
     """
     text = F.col(text_col).cast("string")
-    lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
         return docs.select(id_col, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    rows = docs.select(F.col(id_col), text.alias("_text"), lettered.alias("_lettered"))
+    rows = docs.select(F.col(id_col), text.alias("_text"), has_letters(text).alias("_lettered"))
     schema = rows.select(rows.columns[0]).schema.add("lang_pred", "string").add("score", "double")
     return rows.mapInArrow(functools.partial(_identify, model=model), schema)

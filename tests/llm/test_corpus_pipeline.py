@@ -41,6 +41,12 @@ def test_language_stage_drops_only_texts_without_letters(spark, odd):
     assert left == Counter(r.doc_id for r in odd.collect()) - Counter([100, 101, 102])
 
 
+def test_language_stage_keeps_unlabelled_texts(spark, odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    left = Counter(r.doc_id for r in corpus_pipeline.known_language(spark, unlabelled, "").collect())
+    assert left == Counter(r.doc_id for r in odd.collect()) - Counter([100, 101, 102])
+
+
 def test_one_document_of_each_text_stays(spark, odd):
     left = Counter(r.text or "" for r in corpus_pipeline.distinct_texts(spark, odd, "").collect())
     assert left == Counter({r.text or "" for r in odd.collect()})
