@@ -40,13 +40,19 @@ def distinct_fingerprints(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """The document with the smallest id of each group of near-duplicates.
 
     One without an id stays only if its whole group has none. A hash of the text
-    decides between documents with the same id.
+    decides between documents with the same id; of rows that repeat both, one stays.
     """
     place = F.struct(F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
     found = simhash_index.near_duplicates(docs.select(place.alias("place"), "text"), "place", shingle_words=3, max_bits=2)
-    dropped = found.filter("place != component_id").select(F.col("place").alias("_dropped")).distinct()
+    marked = (found.groupBy(F.col("place").alias("_marked")).agg(F.bool_or(F.col("place") != F.col("component_id")).alias("_gone"), F.count(F.lit(1)).alias("_n"))
+              .filter("_gone OR _n > 1").checkpoint())
     rows = docs.select(F.struct("*").alias("doc"), place.alias("_place"))
-    return rows.join(dropped, F.col("_place") == F.col("_dropped"), "left_anti").select("doc.*")
+    single = rows.join(marked, F.col("_place") == F.col("_marked"), "left_anti").select("doc.*")
+    repeated = marked.filter("NOT _gone")
+    if repeated.isEmpty():
+        return single
+    one = rows.join(repeated, F.col("_place") == F.col("_marked"), "left_semi").groupBy("_place").agg(F.first("doc").alias("doc"))
+    return single.union(one.select("doc.*"))
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

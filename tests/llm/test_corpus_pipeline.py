@@ -61,6 +61,12 @@ def test_one_document_of_each_near_duplicate_group_stays(spark):
     assert {r.doc_id for r in left} == {3, None, 9}
 
 
+def test_one_of_repeated_rows_stays(spark):
+    docs = table(spark, [(3, "the same text", None, None)] * 3 + [(None, "without an id", None, None)] * 2 + [(5, "of its own kind entirely", None, None)])
+    left = corpus_pipeline.distinct_fingerprints(spark, docs, "")
+    assert Counter(r.doc_id for r in left.collect()) == Counter([3, None, 5])
+
+
 def test_all_stages_from_documents_to_batches(spark, odd, tmp_path):
     odd.write.parquet(f"{tmp_path}/documents.parquet")
     batches = corpus_pipeline.run(spark, str(tmp_path))
