@@ -27,8 +27,10 @@ FILTERS = 12
 CHANNELS = 8
 #: Labelled documents per language that training draws a window from, at most.
 SAMPLE_PER_LANGUAGE = 1500
-#: Languages that the network can learn; the commonest are taken.
-MOST_LANGUAGES = 500
+#: Labelled documents in the sample. With so many languages that it would be
+#: larger, each gives fewer documents, but ``LEAST_PER_LANGUAGE`` if it has them.
+MOST_SAMPLED = 750_000
+LEAST_PER_LANGUAGE = 50
 UNKNOWN = "und"
 
 
@@ -123,8 +125,8 @@ def train(texts: list[str], languages: list[str], steps: int = 900, batch: int =
 
 
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                  per_language: int = SAMPLE_PER_LANGUAGE, most: int = MOST_LANGUAGES) -> ByteCnn:
-    """Train on a sample of the labelled rows, about equally many per language.
+                  per_language: int = SAMPLE_PER_LANGUAGE) -> ByteCnn:
+    """Train on a sample of the labelled rows, about equally many for every language.
 
     Rows without a text or label are left out. A row is picked by a hash of its
     text, and gives one piece of 1,024 characters from a place that the hash
@@ -132,16 +134,17 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     """
     known = docs.select(F.col(text_col).cast("string").alias("_text"), F.col(lang_col).cast("string").alias("_lang")).dropna()
     counts = docs.sparkSession.createDataFrame(
-        known.groupBy("_lang").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "_lang").limit(most).collect(),
-        "_lang string, _n bigint")
+        known.groupBy("_lang").agg(F.count(F.lit(1)).alias("_n")).collect(), "_lang string, _n bigint")
+    languages = max(1, counts.count())
+    per_language = min(per_language, max(LEAST_PER_LANGUAGE, MOST_SAMPLED // languages))
     pick = F.pmod(F.xxhash64("_text", F.lit(3)), F.lit(1 << 40))
     place = F.pmod(F.shiftright(F.xxhash64("_text", F.lit(4)), 8), F.greatest(F.length("_text") - 1024, F.lit(0)) + 1)
     sample = (known.join(F.broadcast(counts), "_lang")
               .filter(pick < F.lit(float(per_language) * (1 << 40)) / F.col("_n"))
               .select("_lang", F.substring("_text", (place + 1).cast("int"), F.lit(1024)).alias("_piece"))
-              .limit(2 * per_language * max(1, counts.count()))
+              .limit(2 * per_language * languages)
               .toPandas().sort_values(["_lang", "_piece"]))
-    return train(sample["_piece"].tolist(), sample["_lang"].tolist())
+    return train(sample["_piece"].tolist(), sample["_lang"].tolist(), steps=max(900, 2 * languages))
 
 
 def _identify(batches: Iterator[pa.RecordBatch], model: ByteCnn) -> Iterator[pa.RecordBatch]:

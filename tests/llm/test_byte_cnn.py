@@ -22,6 +22,11 @@ def test_held_out_texts_are_recognised(spark):
     assert sum(right) / len(right) > 0.97
 
 
+def test_every_language_is_learned(spark):
+    docs = spark.createDataFrame([(f"text in language {i}", f"l{i}") for i in range(510)], "text string, lang string")
+    assert len(fit_languages(docs).languages) == 510
+
+
 def test_odd_texts(spark):
     docs = rows.documents(spark, rows.ODD_TEXTS + [rows.long_text()])
     known = spark.createDataFrame([("the thing", "aa"), ("ein schuh", "cc"), (None, "aa"), ("x", None)] * 3, "text string, lang string")
