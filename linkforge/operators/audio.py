@@ -22,10 +22,13 @@ from linkforge.functions.normalize import file_extension, norm_phone
 from linkforge.functions.text import ustrip
 from linkforge.functions.wav import measure
 from linkforge.operators.skew import attach_per_key
+from linkforge.sources import objects
+from linkforge.sources.objects import open_folder, shared_folder
 
 # The Python tasks of this module (decode, object writes) are shipped by
 # value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(wav)
+cloudpickle.register_pickle_by_value(objects)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_BYTES = 25 * 1024 * 1024  # per-file size limit (25 MiB)
@@ -212,29 +215,16 @@ def object_name() -> Column:
                     F.when(ext == "", ".wav").otherwise(ext))
 
 
-def _object_folder(uri: str):
-    """File system and path of a folder that Spark names by ``uri``."""
-    import pyarrow.fs as pafs
-
-    scheme, colon, rest = uri.partition(":")
-    if not colon:
-        return pafs.LocalFileSystem(), uri
-    if scheme == "file":
-        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
-    if scheme == "dbfs":  # mounted on every node
-        return pafs.LocalFileSystem(), "/dbfs/" + rest.lstrip("/")
-    return pafs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + ":" + rest)
-
-
 def store_objects(accepted: DataFrame, store_dir: str) -> DataFrame:
     """Write the bytes of accepted submissions as objects under ``store_dir``.
 
     Runs in the executors, one file per submission; a retried task rewrites the
     same object. Returns (submission_id, object_name, stored_bytes).
     """
+    folder = shared_folder(accepted.sparkSession, store_dir)
+
     def write(batches):
-        fs, root = _object_folder(store_dir)
-        fs.create_dir(root, recursive=True)
+        fs, root = open_folder(folder)
         for pdf in batches:
             sizes = []
             for name, content in zip(pdf["object_name"], pdf["content"]):
