@@ -8,12 +8,13 @@ checksum of the id; ``held_out`` marks the others, on which they can be judged.
 
 from __future__ import annotations
 
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.llm import (byte_cnn, cube_mix, digest_index, length_buckets, linked_secrets, pairwise_rank, repetition,
-                           simhash_index, suffix_tree, warc_store)
+from linkforge.llm import (byte_cnn, cube_mix, digest_index, length_buckets, linked_secrets, pairwise_rank, phrases, repetition,
+                           simhash_index, suffix_tree, token_files, turn_repair, warc_store)
 from linkforge.session import scratch_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -101,3 +102,29 @@ def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def length_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The padded batch of every document."""
     return length_buckets.pack(_read(spark, tables_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the files they were written to.
+
+    ``tokenizer`` is the definition file of a tokenizer that drops white space, by
+    default one in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(_read(spark, tables_dir, "documents"), path, definition, end_id=1, words_apart=True)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation in ``turns``, with a digest of the repaired one."""
+    repair = turn_repair.Repair(turns)
+    digests = turn_repair.conversation_digests(repair.repaired)
+    return repair.report.join(digests, "conv_id", "left").select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return phrases.find_phrases(_read(spark, tables_dir, "documents"))
