@@ -34,6 +34,8 @@ UNKNOWN = "und"
 HOT_SHARE = 1 / 1024
 #: Groups of stripes per shuffle partition. One group is merged at a time.
 GROUPS_PER_PARTITION = 16
+#: Words whose stripes a task fills before it passes them on.
+FILLED = 1 << 20
 #: A score is this often the chance-corrected share.
 SCALE = 1_000_000
 
@@ -60,19 +62,15 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, np.ndarray,
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of all words of a batch by language, with a row without word for their sum."""
+    """Counts of the words of every block by language, with a row without word for their sum."""
     for batch in batches:
-        rows = [[], [], [], []]
         for lang, at, hashes, found, data, _ in _words(batch):
             keys, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
             text = data.tobytes()
             spelled = [text[a:b].decode() for a, b in zip(found.start[at[first]].tolist(), found.end[at[first]].tolist())]
-            for column, values in zip(rows, ([lang] * (len(n) + 1), np.append(keys, _NONE), [*spelled, None], np.append(n, len(at)))):
-                column.append(values)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([v for part in rows[0] for v in part], pa.string()), pa.array(np.concatenate([np.zeros(0, np.uint64), *rows[1]]).view(np.int64)),
-             pa.array([v for part in rows[2] for v in part], pa.string()), pa.array(np.concatenate([np.zeros(0, np.int64), *rows[3]]))],
-            ["lang", "key", "word", "n"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(pa.scalar(lang), len(n) + 1), pa.array(np.append(keys, _NONE).view(np.int64)), pa.array([*spelled, None], pa.string()),
+                 pa.array(np.append(n, len(at)))], ["lang", "key", "word", "n"])
 
 
 def _prefix(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -97,9 +95,10 @@ def _merged(first: np.ndarray, second: np.ndarray, third: np.ndarray, n: np.ndar
 
 
 def _fill_stripes(batches: Iterator[pa.RecordBatch], frequent: Broadcast, hot: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
-    """The stripes of a batch, one row per language and group of stripes."""
+    """Stripes of about ``FILLED`` words at a time, one row per language and group of stripes."""
+    parts: dict[str, list] = {}
+    held = 0
     for batch in batches:
-        parts: dict[str, list] = {}
         for lang, at, hashes, _, _, piece in _words(batch):
             word, where = hashes[at], piece[at]
             word = np.where(passes(frequent.value, word), word, _NONE)
@@ -109,23 +108,28 @@ def _fill_stripes(batches: Iterator[pa.RecordBatch], frequent: Broadcast, hot: n
             third[:-1] = np.where(second[:-1] != 0, second[1:], _NONE)
             use = (word != 0) & (second != 0)
             parts.setdefault(lang, []).append((word[use], second[use], third[use]))
-        for lang, found in parts.items():
-            first, second, third = (np.concatenate(c) for c in zip(*found))
-            split = np.isin(first, hot) & np.isin(second, hot)
-            spread = _prefix(first, second) ^ np.where(split, ft.mix(third), _NONE)
-            group = ((spread >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
-            first, second, third, group, n = _merged(first, second, third, np.ones(len(first), np.int64), group)
-            stripe = _runs(group, first, second)
-            rows = _runs(group[stripe])
-            ends = lambda starts, total: pa.array(np.append(starts, total).astype(np.int32))
-            listed = lambda starts, values: pa.ListArray.from_arrays(ends(starts, len(values)), pa.array(values))
-            signed = lambda v: v.view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(rows), pa.string()), pa.array(group[stripe][rows].astype(np.int32)),
-                 listed(rows, signed(first[stripe])), listed(rows, signed(second[stripe])),
-                 listed(rows, np.diff(stripe, append=len(n)).astype(np.int32)),
-                 listed(stripe[rows], signed(third)), listed(stripe[rows], n.astype(np.int32))],
-                ["lang", "stripes", "first", "second", "size", "next", "n"])
+            held += len(word)
+            if held > FILLED:
+                yield from (_stripes(lang, found, hot, groups) for lang, found in parts.items())
+                parts, held = {}, 0
+    yield from (_stripes(lang, found, hot, groups) for lang, found in parts.items())
+
+
+def _stripes(lang: str, found: list[tuple], hot: np.ndarray, groups: int) -> pa.RecordBatch:
+    first, second, third = (np.concatenate(c) for c in zip(*found))
+    split = np.isin(first, hot) & np.isin(second, hot)
+    spread = _prefix(first, second) ^ np.where(split, ft.mix(third), _NONE)
+    group = ((spread >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
+    first, second, third, group, n = _merged(first, second, third, np.ones(len(first), np.int64), group)
+    stripe = _runs(group, first, second)
+    rows = _runs(group[stripe])
+    listed = lambda starts, values: pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
+    signed = lambda v: v.view(np.int64)
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(pa.scalar(lang), len(rows)), pa.array(group[stripe][rows].astype(np.int32)),
+         listed(rows, signed(first[stripe])), listed(rows, signed(second[stripe])),
+         listed(rows, np.diff(stripe, append=len(n)).astype(np.int32)), listed(stripe[rows], signed(third)), listed(stripe[rows], n.astype(np.int32))],
+        ["lang", "stripes", "first", "second", "size", "next", "n"])
 
 
 _STRIPES = "lang string, stripes int, first array<bigint>, second array<bigint>, size array<int>, next array<bigint>, n array<int>"
