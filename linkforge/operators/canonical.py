@@ -203,3 +203,15 @@ def overmerged_persons(resolved: DataFrame) -> DataFrame:
     return (people.join(widest, "person_id", "left").join(persons(resolved).select("person_id", "canonical_name"), "person_id")
             .select("person_id", "canonical_name", "records", "names", "emails", "phones", F.col("w.id.kind").alias("widest_kind"),
                     F.col("w.id.value").alias("widest_value"), F.coalesce(-F.col("w.less"), F.lit(0)).alias("widest_names")))
+
+
+# Tables about persons that a load writes, each made from the resolved records.
+TABLES = {
+    "persons": persons,
+    "person_source_mappings": person_source_mappings,
+    "person_emails": person_emails,
+    "person_phones": person_phones,
+    "candidate_skills": candidate_skills,
+    "candidate_profiles": candidate_profiles,
+    "entity_conflicts": entity_conflicts,
+}

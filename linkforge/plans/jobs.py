@@ -5,7 +5,7 @@ and publishes the run last, by writing a one-row manifest under
 ``<warehouse>/published/``. Readers take the newest published run, so a
 run becomes visible with all its tables or not at all. A later load merges
 its staging rows into the published ones (the newest delivery of a line
-wins) and resolves the merged rows.
+wins) and resolves the persons that these touch.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.operators import canonical, upsert
+from linkforge.operators import canonical, lasting, rework, upsert
+from linkforge.operators.ordering import with_position
+from linkforge.operators.records import PAYLOAD, normalized_records
 from linkforge.operators.resolve import CONFIDENCES, RULES
 from linkforge.operators.skew import attach_per_key
 from linkforge.operators.staging import quarantine_rows, staged_rows
 from linkforge.plans.load import LOAD_TABLES, SOURCE_NAMES, TABLE_KEYS, Load
-from linkforge.plans.published import last_published, new_run_id, publish, run_path
+from linkforge.plans.published import PublishedLoad, last_published, new_run_id, publish, run_path
 from linkforge.session import scratch_path
 
 STAGING_TABLE = {"naukri": "raw_source1_naukri", "gig_workers": "raw_source2_gig_workers",
@@ -42,10 +44,8 @@ def read_run(spark: SparkSession, warehouse: str, run_id: str, table: str) -> Da
     return spark.read.parquet(run_path(warehouse, run_id, table))
 
 
-def _with_origin(table: DataFrame, before: DataFrame | None, keys: list[str], run_id: str) -> DataFrame:
+def _with_origin(table: DataFrame, before: DataFrame, keys: list[str], run_id: str) -> DataFrame:
     """``table`` with ``load_id``: the run that gave a row its present values."""
-    if before is None:
-        return table.withColumn("load_id", F.lit(run_id))
     values = [c for c in table.columns if c not in keys]
     old = before.select(*keys, F.struct(*values).alias("_old"), F.col("load_id").alias("_from"))
     same = F.struct(*values).eqNullSafe(F.col("_old"))
@@ -54,61 +54,103 @@ def _with_origin(table: DataFrame, before: DataFrame | None, keys: list[str], ru
 
 
 def run_load(spark: SparkSession, tables_dir: str, warehouse: str, reset: bool = False,
-             landed_before: str | None = None) -> str:
+             landed_before: str | None = None, load_no: int | None = None) -> str:
     """Stage, resolve and write every table of one load; publish it; return its run id.
 
     A run records which deliveries (source, file and landing time) it holds.
     Without ``reset`` only deliveries that the newest published run lacks are
     staged, however old they are. A line that they bring in a newer version
     replaces its staging and quarantine rows; an older version changes nothing.
-    The resolution runs over the merged staging tables. With ``reset`` the run
-    starts from empty tables. ``load_id`` tells which run gave a row its values.
+    Only persons that these lines touch are resolved again, and persons keep their
+    ids (see ``operators.rework``). With ``reset`` the run starts from empty
+    tables and numbers persons anew. ``load_id`` tells which run gave a row its values.
+
+    Loads are numbered from 1; ``load_no`` sets the number. Running a load again
+    without anything new gives the run that is there.
     """
+    prev = None if reset else last_published(spark, warehouse)
+    before = PublishedLoad(spark, warehouse, prev.run_id) if prev else None
     run_id = new_run_id()
-    prev = None if reset else latest_run(spark, warehouse)
     base = os.path.join(warehouse, "runs", run_id)
-    before = (lambda t: None) if prev is None else (lambda t: read_run(spark, warehouse, prev, t))
 
     # The list is fixed first: a file that lands meanwhile is left to the next run.
-    listed = Load(spark, tables_dir, landed_before=landed_before).deliveries
-    if prev is not None:
-        listed = listed.unionByName(before("deliveries").select(listed.columns)).distinct()
+    listed = Load(spark, tables_dir, landed_before=landed_before).deliveries.distinct()
+    if before:
+        listed = listed.unionByName(before.table("deliveries").select(listed.columns)).distinct()
     listed.write.parquet(os.path.join(base, "deliveries"))
-    new = read_run(spark, warehouse, run_id, "deliveries")
-    if prev is not None:
-        new = new.join(before("deliveries"), new.columns, "left_anti")
+    run = PublishedLoad(spark, warehouse, run_id)
+    new = run.table("deliveries")
+    if before:
+        new = new.join(before.table("deliveries"), new.columns, "left_anti")
+        if load_no in (None, prev.load_no) and new.isEmpty():
+            return prev.run_id
+    load_no = load_no or (prev.load_no + 1 if prev else 1)
     fresh = Load(spark, tables_dir, only=new)
 
-    quarantine = []
+    quarantine, staged, touched = [], {}, []
     for s in SOURCE_NAMES:
         # Parsed once; the staging table and the quarantine log both come from it.
         lines = fresh.classified[s].checkpoint()
-        name, old, held = STAGING_TABLE[s], before(STAGING_TABLE[s]), None
-        if prev is not None:
-            held = before("ingestion_quarantine_log").filter(F.col("source_system") == s).withColumnRenamed("file_name", "source_file")
+        if before:
+            old = before.table(STAGING_TABLE[s])
+            held = before.table("ingestion_quarantine_log").filter(F.col("source_system") == s).withColumnRenamed("file_name", "source_file")
             versions = (old.select(*_LINEAGE, "landed_at").union(held.select(*_LINEAGE, "landed_at"))
                         .groupBy(*_LINEAGE).agg(F.max("landed_at").alias("_held")))
             lines = (lines.join(versions, _LINEAGE, "left").filter(F.col("_held").isNull() | (F.col("_held") < F.col("landed_at")))
                      .drop("_held").checkpoint())
-        rows = staged_rows(lines, s, keep_landed_at=True).withColumn("load_id", F.lit(run_id))
+            touched.append(lines.select(*_LINEAGE))
+        rows = staged[s] = staged_rows(lines, s, keep_landed_at=True).withColumn("load_id", F.lit(run_id))
         dropped = (quarantine_rows(lines, keep_landed_at=True).withColumn("load_id", F.lit(run_id))
                    .withColumnRenamed("file_name", "source_file"))
-        if prev is not None:
+        if before:
             rows = upsert.replace_touched(old, rows, lines, _LINEAGE)
             dropped = upsert.replace_touched(held, dropped, lines, _LINEAGE)
-        rows.write.parquet(os.path.join(base, name))
+        rows.write.parquet(os.path.join(base, STAGING_TABLE[s]))
         quarantine.append(dropped.withColumnRenamed("source_file", "file_name"))
     functools.reduce(DataFrame.unionByName, quarantine).write.parquet(os.path.join(base, "ingestion_quarantine_log"))
 
-    written = {s: read_run(spark, warehouse, run_id, STAGING_TABLE[s]) for s in SOURCE_NAMES}
-    load = Load(spark, None, staged=written)
-    for t in LOAD_TABLES:
-        if t not in STAGING_TABLE.values() and t != "ingestion_quarantine_log":
-            _with_origin(load.table(t), before(t), TABLE_KEYS[t], run_id).write.parquet(os.path.join(base, t))
-    publish(spark, warehouse, run_id)
+    if before:
+        last_id = _write_changed_persons(before, run, staged, functools.reduce(DataFrame.unionByName, touched), prev.last_id, load_no)
+    else:
+        last_id = _write_all_persons(run, load_no)
+    publish(spark, warehouse, run_id, load_no=load_no, last_id=last_id)
     return run_id
 
 
+def _write_all_persons(run: PublishedLoad, load_no: int) -> int:
+    """Canonical tables of a first load; its highest person id."""
+    load = Load(run.spark, None, staged={s: run.table(STAGING_TABLE[s]) for s in SOURCE_NAMES})
+    for name in canonical.TABLES:
+        load.table(name).withColumn("load_id", F.lit(run.run_id)).write.parquet(run.path(name))
+    rework.as_members(load.members).write.parquet(run.path("members"))
+    lasting.first_ids(run.table("persons"), load_no).write.parquet(run.path("person_ids"))
+    return load.person_count
+
+
+def _write_changed_persons(before: PublishedLoad, run: PublishedLoad, staged: dict[str, DataFrame], touched: DataFrame,
+                           last_id: int, load_no: int) -> int:
+    """Canonical tables after a later load: rows of persons it did not touch are taken over."""
+    old = before.table("members")
+    records = normalized_records({s: staged[s].drop("load_id", "landed_at") for s in SOURCE_NAMES}).select(rework.RECORD)
+    found = rework.resolve_changes(old, touched, records, last_id)
+    found.members.write.parquet(run.path("members"))
+    members = run.table("members")
+    lasting.next_ids(before.table("person_ids"), old, members, found, load_no).write.parquet(run.path("person_ids"))
+    found.split.withColumn("load_no", F.lit(load_no)).write.parquet(run.path("split_persons"))
+
+    redo = functools.reduce(DataFrame.unionByName, [m.join(touched, _LINEAGE, "left_semi").select("person_id") for m in (old, members)],
+                            found.reworked).distinct().checkpoint()
+    members = members.join(redo, "person_id", "left_semi").withColumn("o", F.col("place")).checkpoint()
+    lines = {s: run.table(STAGING_TABLE[s]).join(members.select(*_LINEAGE), _LINEAGE, "left_semi") for s in SOURCE_NAMES}
+    payload = normalized_records(lines).select(*_LINEAGE, *PAYLOAD)
+    resolved = members.join(payload, _LINEAGE).checkpoint()
+    for name, build in canonical.TABLES.items():
+        table = before.table(name)
+        again = _with_origin(build(resolved), table.join(redo, "person_id", "left_semi"), TABLE_KEYS[name], run.run_id)
+        table.join(redo, "person_id", "left_anti").unionByName(again).write.parquet(run.path(name))
+    return max(last_id, run.table("persons").agg(F.coalesce(F.max("person_id"), F.lit(0))).first()[0])
+
+
 def load_summary_of_run(spark: SparkSession, warehouse: str, run_id: str) -> DataFrame:
     """One row of table counts of a written run (one pass over a union of
     row tags, no join between the counts)."""
@@ -303,9 +345,12 @@ def profile_upsert_delta(spark: SparkSession, tables_dir: str,
 
 def incremental_resolve(spark: SparkSession, tables_dir: str,
                         cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """State = load of the deliveries before ``cutoff``; then all deliveries are
-    merged into it and resolved. Returns the mapping rows of the new run."""
+    """State = load of the deliveries before ``cutoff``; then all later ones are merged
+    into it. Returns the mapping rows of the new run, with persons numbered by
+    their creating records as in a full run."""
     warehouse = scratch_path(spark, "warehouse")
-    run_load(spark, tables_dir, warehouse, reset=True, landed_before=cutoff)
-    run_id = run_load(spark, tables_dir, warehouse)
-    return _contract_columns(read_run(spark, warehouse, run_id, "person_source_mappings"))
+    run_load(spark, tables_dir, warehouse, landed_before=cutoff)
+    run = PublishedLoad(spark, warehouse, run_load(spark, tables_dir, warehouse))
+    numbered, _ = with_position(run.table("members").filter("parent = place").select("person_id", "place"), ["place"], "_number")
+    mappings = _contract_columns(run.table("person_source_mappings"))
+    return attach_per_key(mappings, numbered.drop("place"), ["person_id"]).select(F.col("_number").alias("person_id"), *mappings.columns[1:])

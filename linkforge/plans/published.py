@@ -55,5 +55,8 @@ class PublishedLoad:
         self.warehouse = warehouse
         self.run_id = run_id or last_published(spark, warehouse).run_id
 
+    def path(self, name: str) -> str:
+        return run_path(self.warehouse, self.run_id, name)
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(run_path(self.warehouse, self.run_id, name))
+        return self.spark.read.parquet(self.path(name))

@@ -73,3 +73,11 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return (lines.groupBy("file_name", "line_no")
             .agg(F.max_by("line", "landed_at").alias("line"),
                  F.max("landed_at").alias("landed_at")))
+
+
+def add_lines(lines: DataFrame, more: DataFrame) -> DataFrame:
+    """Landed lines with further deliveries. Where both have a line of the same file
+    and landing time, that of ``more`` counts."""
+    columns = ["file_name", "line_no", "line", "landed_at"]
+    kept = lines.join(more.select("file_name", "line_no", "landed_at"), ["file_name", "line_no", "landed_at"], "left_anti")
+    return kept.select(columns).unionByName(more.select(columns))

@@ -44,3 +44,14 @@ def read_rows(spark, folder: str, table: str):
     """(file_name, line_no, line, landed_at) tuples of a landed line table."""
     return [tuple(r) for r in spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
             .select("file_name", "line_no", "line", "landed_at").collect()]
+
+
+def contents(load) -> dict[str, list[str]]:
+    """Rows of every table of a finished load without columns about the run. Persons are
+    numbered by their creating records, so that loads which gave other ids compare equal."""
+    from linkforge.plans.load import LOAD_TABLES
+
+    creating = load.table("members").filter("parent = place").orderBy("place").select("person_id").collect()
+    number = {r.person_id: i for i, r in enumerate(creating, 1)}
+    rows = {t: [r.asDict() for r in load.table(t).drop("load_id", "landed_at").collect()] for t in LOAD_TABLES}
+    return {t: sorted(str(r | {"person_id": number[r["person_id"]]} if "person_id" in r else r) for r in found) for t, found in rows.items()}

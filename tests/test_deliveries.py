@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from conftest import TABLES
+from conftest import TABLES, contents
 
 from linkforge.plans import deliveries, jobs
-from linkforge.plans.load import LOAD_TABLES
 from linkforge.plans.published import PublishedLoad
 from linkforge.sources.delivered import land_lines, write_landed
 
@@ -28,10 +27,6 @@ def delivered(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def contents(load):
-    return {t: sorted(map(str, load.table(t).drop("load_id", "landed_at").collect())) for t in LOAD_TABLES}
-
-
 def test_deliveries_in_one_or_several_runs(spark, tmp_path):
     files = delivered(spark)
     for name, steps in {"once": [8], "twice": [3, 8]}.items():

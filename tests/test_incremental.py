@@ -7,9 +7,10 @@ import os
 from datetime import datetime
 
 import pytest
-from conftest import LINE_SCHEMA, TABLES
+from conftest import LINE_SCHEMA, TABLES, contents
 
 from linkforge.plans import batch, jobs
+from linkforge.plans.published import PublishedLoad
 
 # Made-up people for the test.
 HEADER = {"naukri": "Full Name,Email,Phone,City,Experience,CTC,Applied,Skills",
@@ -68,13 +69,6 @@ def test_landing_filter_reaches_the_scan(spark, data_dir):
         assert scans and all("LessThan(landed_at" in line for line in scans), source
 
 
-def _tables(spark, warehouse, run):
-    """Rows of every table of a run, without the columns about the run itself."""
-    from linkforge.plans.load import LOAD_TABLES
-
-    return {t: sorted(map(str, jobs.read_run(spark, warehouse, run, t).drop("load_id", "landed_at").collect())) for t in LOAD_TABLES}
-
-
 def test_late_old_deliveries_and_corrections_equal_a_full_run(spark, tmp_path):
     folder, warehouse = str(tmp_path / "tables"), str(tmp_path / "warehouse")
     march, may, aug = datetime(2026, 3, 1), datetime(2026, 5, 1), datetime(2026, 8, 1)
@@ -90,7 +84,7 @@ def test_late_old_deliveries_and_corrections_equal_a_full_run(spark, tmp_path):
                   + _delivery("a.csv", "naukri", ["Late,asha@ex.com,9000000009,pune,5,6,,sql"], march)})
     second = jobs.run_load(spark, folder, warehouse)
     full = jobs.run_load(spark, folder, str(tmp_path / "other"), reset=True)
-    assert _tables(spark, warehouse, second) == _tables(spark, str(tmp_path / "other"), full)
+    assert contents(PublishedLoad(spark, warehouse, second)) == contents(PublishedLoad(spark, str(tmp_path / "other"), full))
     origin = {r.raw_email: r.load_id for r in jobs.read_run(spark, warehouse, second, "raw_source1_naukri").collect()}
     assert origin["same@ex.com"] == first and origin["bina@ex.com"] == second
 
