@@ -17,6 +17,7 @@ every task, and the rest is looked up by a join. Grams are known by 64-bit hashe
 from __future__ import annotations
 
 import functools
+import gc
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkforge.llm import flat_text as ft
+from linkforge.llm.key_filter import key_filter, passes
 from linkforge.session import checkpoint_dir
 
 DEPTH = 2
@@ -37,9 +39,12 @@ DIVERGENCE = 0.02
 DISCOUNT = 0.5
 #: Words and longer grams that are sent to every task, at most.
 MOST_COMMON = 250_000
-#: Bits (as a power of two) of the filter that spares most lookups of grams that
-#: are not kept. If it fills up, more are looked up; results stay the same.
-FILTER_BITS = 26
+#: Groups of grams per shuffle partition when counts are added up. One group is held at a time.
+GROUPS_PER_PARTITION = 16
+#: Grams that a task counts before it passes them on.
+FILLED = 1 << 21
+#: Contexts with more than this share of all tokens (1,024 at most) are split over all groups.
+HOT_SHARE = 1 / 1024
 #: Hash of the token that ends every text.
 END = np.uint64(0x0E4D0E4D0E4D0E4D)
 
@@ -86,57 +91,70 @@ def _grams(tokens: np.ndarray, first: np.ndarray, longest: int) -> tuple[np.ndar
     return keys, whole
 
 
-def _segment(keys: pa.Table) -> pa.Table:
-    """The bits of one segment of the filter."""
-    slots = keys.column(1).to_numpy()
-    bits = np.zeros(1 << (FILTER_BITS - 8), np.uint8)
-    bits[slots & (len(bits) - 1)] = 1
-    return pa.table({"at": keys.column(0)[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
-
-
-def _filter(keys: DataFrame) -> np.ndarray:
-    """A bit for the leading bits of every key, put together from 256 segments."""
-    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    rows = (keys.select(F.shiftrightunsigned("key", 56).alias("at"), slot.alias("slot"))
-            .groupBy("at").applyInArrow(_segment, "at bigint, bits binary"))
-    bits = np.zeros((256, 1 << (FILTER_BITS - 11)), np.uint8)
-    for r in rows.toLocalIterator():
-        bits[r["at"]] = np.frombuffer(r["bits"], np.uint8)
-    return bits.ravel()
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = np.concatenate([np.zeros(0, np.uint64), *(_tokens(block)[0] for block in ft.blocks(batch.column(0)))])
+        keys, counts = np.unique(words, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], ["key", "n"])
 
 
-def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys >> np.uint64(64 - FILTER_BITS)
-    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Places where sorted rows differ from the row before."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = functools.reduce(np.logical_or, [c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(new)
 
 
-def _count(batches: Iterator[pa.RecordBatch], length: int, kept: Broadcast | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the grams of a length whose context and suffix pass the filter; a word is its own suffix."""
+def _count(batches: Iterator[pa.RecordBatch], length: int, kept: Broadcast, hot: np.ndarray, groups: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the grams of a length whose context and suffix pass the filter. A row
+    holds a group of contexts, how many words follow each, and these grams' suffixes and
+    counts: a context is passed on once, which more than halves what is shuffled."""
+    parts, held = [], 0
     for batch in batches:
-        parts = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
         for block in ft.blocks(batch.column(0)):
             tokens, of_doc = _tokens(block)
-            if length == 1:
-                parts.append((np.zeros(len(tokens), np.uint64), tokens))
-                continue
             keys, whole = _grams(tokens, of_doc[:-1], length - 1)
-            use = whole[-1] & _passes(kept.value, keys[-1])
+            use = whole[-1] & passes(kept.value, keys[-1])
             both = use.copy()
             both[1:] &= use[:-1]
             both[of_doc[:-1]] = False
             at = np.flatnonzero(both)
             parts.append((keys[-1][at - 1], keys[-1][at]))
-        context, suffix = (np.concatenate(p) for p in zip(*parts))
-        _, at, counts = np.unique(_key(context, suffix), return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(context[at].view(np.int64)), pa.array(suffix[at].view(np.int64)),
-                                          pa.array(counts, pa.int64())], ["context", "suffix", "n"])
-
-
-def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Grams with their hash as ``key``."""
-    for batch in batches:
-        context, suffix = (batch.column(i).to_numpy(zero_copy_only=False).view(np.uint64) for i in (0, 1))
-        yield pa.RecordBatch.from_arrays([pa.array(_key(context, suffix).view(np.int64)), *batch.columns], ["key", *batch.schema.names])
+            held += len(at)
+            if held > FILLED:
+                yield _group(parts, hot, groups)
+                parts, held = [], 0
+    if held:
+        yield _group(parts, hot, groups)
+
+
+def _group(parts: list[tuple[np.ndarray, np.ndarray]], hot: np.ndarray, groups: int) -> pa.RecordBatch:
+    context, suffix = (np.concatenate(p) for p in zip(*parts))
+    _, at, n = np.unique(_key(context, suffix), return_index=True, return_counts=True)
+    context, suffix = context[at], suffix[at]
+    spread = ft.mix(np.where(np.isin(context, hot), context ^ ft.mix(suffix), context))
+    group = ((spread >> np.uint64(32)) % np.uint64(groups)).astype(np.int32)
+    order = np.lexsort((context, group))
+    context, suffix, group, n = context[order], suffix[order], group[order], n[order].astype(np.int32)
+    own = _starts(group, context)
+    rows = _starts(group[own])
+    listed = lambda starts, values: pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(group[own][rows]), listed(rows, context[own].view(np.int64)), listed(rows, np.diff(own, append=len(n)).astype(np.int32)),
+         listed(own[rows], suffix.view(np.int64)), listed(own[rows], n)], ["part", "context", "size", "suffix", "n"])
+
+
+def _add_up(group: pa.Table, least_count: int) -> pa.Table:
+    """The grams of a group seen often enough, with their hash as ``key``."""
+    flat = lambda name: group.column(name).combine_chunks().flatten().to_numpy()
+    context, suffix = np.repeat(flat("context").view(np.uint64), flat("size")), flat("suffix").view(np.uint64)
+    key = _key(context, suffix)
+    order = np.argsort(key, kind="stable")
+    at = _starts(key[order])
+    n = np.add.reduceat(flat("n").astype(np.int64)[order], at)
+    kept = order[at][n >= least_count]
+    signed = lambda v: pa.array(v[kept].view(np.int64))
+    return pa.Table.from_arrays([signed(key), signed(context), signed(suffix), pa.array(n[n >= least_count])], ["key", "context", "suffix", "n"])
 
 
 def _score(batches: Iterator[pa.RecordBatch], common: Broadcast, longest: int) -> Iterator[pa.RecordBatch]:
@@ -148,7 +166,7 @@ def _score(batches: Iterator[pa.RecordBatch], common: Broadcast, longest: int) -
         for block in ft.blocks(batch.column(2)):
             tokens, of_doc = _tokens(block)
             keys, use = _grams(tokens, of_doc[:-1], longest)
-            use[1:] &= _passes(model.kept, keys[1:])
+            use[1:] &= passes(model.kept, keys[1:])
             at = np.full(keys.shape, -1)
             at[use] = _index(model.keys, keys[use])
             known = at >= 0
@@ -168,6 +186,13 @@ def _score(batches: Iterator[pa.RecordBatch], common: Broadcast, longest: int) -
                 [*batch.schema.names[:2], "n_tokens", "n_common", "log", "gain", "rare"])
 
 
+def _free_shuffles(spark) -> None:
+    """Spark deletes the shuffle files of finished steps when their objects are collected
+    as garbage, which a driver with free memory may put off until disks are full."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 @dataclass(frozen=True)
 class SuffixTreeModel:
     """The tree as one table of grams per length, words first, and the totals of all words.
@@ -189,27 +214,33 @@ def fit(docs: DataFrame, text_col: str = "text", depth: int = DEPTH, least_count
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select(F.col(text_col).cast("string").alias("_text"))
-    counted = lambda length, kept: (
-        texts.mapInArrow(functools.partial(_count, length=length, kept=kept), "context bigint, suffix bigint, n bigint")
-        .groupBy("context", "suffix").agg(F.sum("n").alias("n")))
-    words = counted(1, None).checkpoint()
+    words = texts.mapInArrow(_count_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    last = words.select(F.col("suffix").alias("key"), "context", "suffix", "n",
+    last = words.select("key", F.lit(0).cast("bigint").alias("context"), F.col("key").alias("suffix"), "n",
                         F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("chance"), F.lit(0.0).alias("gain"))
+    groups = GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def add_up(group: pa.Table) -> pa.Table:
+        return _add_up(group, least_count)
+
     grams = []
     for length in range(2, depth + 2):
         known = last.filter(F.col("n") >= least_count)
-        kept = spark.sparkContext.broadcast(_filter(known))
-        longer = (counted(length, kept).filter(F.col("n") >= least_count)
-                  .mapInArrow(_named, "key bigint, context bigint, suffix bigint, n bigint")
-                  .join(known.select(F.col("key").alias("suffix"), F.col("chance").alias("lower")), "suffix").checkpoint())
+        kept = spark.sparkContext.broadcast(key_filter(known, known.count()))
+        hot = np.array([r["key"] for r in known.filter(F.col("n") > tokens * HOT_SHARE).select("key").collect()], np.int64).view(np.uint64)
+        count = functools.partial(_count, length=length, kept=kept, hot=hot, groups=groups)
+        longer = (texts.mapInArrow(count, "part int, context array<bigint>, size array<int>, suffix array<bigint>, n array<int>")
+                  .groupBy("part").applyInArrow(add_up, "key bigint, context bigint, suffix bigint, n bigint").checkpoint())
         kept.unpersist()
+        _free_shuffles(spark)
+        longer = longer.join(known.select(F.col("key").alias("suffix"), F.col("chance").alias("lower")), "suffix").checkpoint()
         states = _states(longer, known, divergence).checkpoint()
         grams.append(last.join(states.select(F.col("context").alias("key"), "rest"), "key", "left"))
         own = F.log10((F.col("n") - DISCOUNT) / F.col("follows"))
         last = longer.join(states, "context", "left").select(
             "key", "context", "suffix", "n", F.coalesce(own, "lower").alias("chance"),
             F.coalesce(own - F.col("rest") - F.col("lower"), F.lit(0.0)).alias("gain")).checkpoint()
+        _free_shuffles(spark)
     return SuffixTreeModel([*grams, last.withColumn("rest", F.lit(None).cast("double"))], tokens, distinct)
 
 
@@ -245,10 +276,11 @@ def score(docs: DataFrame, model: SuffixTreeModel, id_col: str = "doc_id", text_
     fit_in = sizes["n"][sizes["count"].cumsum() <= most_common]
     least = int(fit_in.min()) if len(fit_in) else 1 << 62
     rows = weights.filter(F.col("n") >= least).toPandas()  # most_common rows at most
+    longer = weights.filter("log IS NULL")
     keys = rows["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     common = Common(keys[order], np.nan_to_num(rows["log"].to_numpy(float))[order], rows["gain"].to_numpy(float)[order],
-                    _filter(weights.filter("log IS NULL")))
+                    key_filter(longer, longer.count()))
 
     texts = docs.select(F.col(id_col), F.monotonically_increasing_id().alias("_row"), F.col(text_col).cast("string").alias("_text"))
     kind = texts.schema[0].dataType.simpleString()
