@@ -32,8 +32,9 @@ from linkforge.session import checkpoint_dir
 UNKNOWN = "und"
 #: Words with more than this share of all words: 1,024 at most. Stripes of two such words are split.
 HOT_SHARE = 1 / 1024
-#: Groups of stripes per shuffle partition. One group is merged at a time.
-GROUPS_PER_PARTITION = 16
+#: Stripes are merged by groups. A group holds about so many words' stripes, or a
+#: sixteenth of a shuffle partition if that is more.
+GROUP_WORDS = 1 << 20
 #: Words whose stripes a task fills before it passes them on.
 FILLED = 1 << 20
 #: A score is this often the chance-corrected share.
@@ -190,7 +191,7 @@ def find_phrases(docs: DataFrame, least_count: int = 10, redundant_percent: int
     often = words.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") > F.lit(total * HOT_SHARE)).collect()
     hot = np.array([r["key"] for r in often], np.int64).view(np.uint64)
 
-    groups = GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = min(total // GROUP_WORDS + 1, 16 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     frequent = spark.sparkContext.broadcast(key_filter(words, count))
 
     def merge(group: pa.Table) -> pa.Table:

@@ -38,9 +38,10 @@ LEAST_COUNT = 5
 DIVERGENCE = 0.02
 DISCOUNT = 0.5
 #: Words and longer grams that are sent to every task, at most.
-MOST_COMMON = 250_000
-#: Groups of grams per shuffle partition when counts are added up. One group is held at a time.
-GROUPS_PER_PARTITION = 16
+MOST_COMMON = 1_000_000
+#: Counts are added up by groups of grams. A group holds about so many tokens' grams,
+#: or a sixteenth of a shuffle partition if that is more.
+GROUP_TOKENS = 1 << 20
 #: Grams that a task counts before it passes them on.
 FILLED = 1 << 21
 #: Contexts with more than this share of all tokens (1,024 at most) are split over all groups.
@@ -186,9 +187,9 @@ def _score(batches: Iterator[pa.RecordBatch], common: Broadcast, longest: int) -
                 [*batch.schema.names[:2], "n_tokens", "n_common", "log", "gain", "rare"])
 
 
-def _free_shuffles(spark) -> None:
-    """Spark deletes the shuffle files of finished steps when their objects are collected
-    as garbage, which a driver with free memory may put off until disks are full."""
+def _free_files(spark) -> None:
+    """Spark deletes the shuffle files and checkpoints of finished steps when their objects are
+    collected as garbage, which a driver with free memory may put off until disks are full."""
     gc.collect()
     spark._jvm.System.gc()
 
@@ -218,7 +219,7 @@ def fit(docs: DataFrame, text_col: str = "text", depth: int = DEPTH, least_count
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     last = words.select("key", F.lit(0).cast("bigint").alias("context"), F.col("key").alias("suffix"), "n",
                         F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("chance"), F.lit(0.0).alias("gain"))
-    groups = GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = min(tokens // GROUP_TOKENS + 1, 16 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def add_up(group: pa.Table) -> pa.Table:
         return _add_up(group, least_count)
@@ -230,17 +231,17 @@ def fit(docs: DataFrame, text_col: str = "text", depth: int = DEPTH, least_count
         hot = np.array([r["key"] for r in known.filter(F.col("n") > tokens * HOT_SHARE).select("key").collect()], np.int64).view(np.uint64)
         count = functools.partial(_count, length=length, kept=kept, hot=hot, groups=groups)
         longer = (texts.mapInArrow(count, "part int, context array<bigint>, size array<int>, suffix array<bigint>, n array<int>")
-                  .groupBy("part").applyInArrow(add_up, "key bigint, context bigint, suffix bigint, n bigint").checkpoint())
+                  .groupBy("part").applyInArrow(add_up, "key bigint, context bigint, suffix bigint, n bigint")
+                  .join(known.select(F.col("key").alias("suffix"), F.col("chance").alias("lower")), "suffix").checkpoint())
         kept.unpersist()
-        _free_shuffles(spark)
-        longer = longer.join(known.select(F.col("key").alias("suffix"), F.col("chance").alias("lower")), "suffix").checkpoint()
         states = _states(longer, known, divergence).checkpoint()
         grams.append(last.join(states.select(F.col("context").alias("key"), "rest"), "key", "left"))
         own = F.log10((F.col("n") - DISCOUNT) / F.col("follows"))
         last = longer.join(states, "context", "left").select(
             "key", "context", "suffix", "n", F.coalesce(own, "lower").alias("chance"),
             F.coalesce(own - F.col("rest") - F.col("lower"), F.lit(0.0)).alias("gain")).checkpoint()
-        _free_shuffles(spark)
+        del longer, states, known
+        _free_files(spark)
     return SuffixTreeModel([*grams, last.withColumn("rest", F.lit(None).cast("double"))], tokens, distinct)
 
 
