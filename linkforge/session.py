@@ -38,8 +38,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Taken from the Spark context or ``spark.checkpoint.dir``. Only a local
     session may fall back to a new folder of its own; a cluster session
     without a shared folder is a configuration error.
+
+    From then on Spark deletes a checkpoint once no DataFrame reads it any more.
     """
     sc = spark.sparkContext
+    sc._jsc.sc().conf().set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     current = sc.getCheckpointDir()
     if current:
         return current
