@@ -38,7 +38,7 @@ LEAST_COUNT = 5
 DIVERGENCE = 0.02
 DISCOUNT = 0.5
 #: Words and longer grams that are sent to every task, at most.
-MOST_COMMON = 1_000_000
+MOST_COMMON = 250_000
 #: Counts are added up by groups of grams. A group holds about so many tokens' grams,
 #: or a sixteenth of a shuffle partition if that is more.
 GROUP_TOKENS = 1 << 20
@@ -282,11 +282,14 @@ def score(docs: DataFrame, model: SuffixTreeModel, id_col: str = "doc_id", text_
     order = np.argsort(keys)
     common = Common(keys[order], np.nan_to_num(rows["log"].to_numpy(float))[order], rows["gain"].to_numpy(float)[order],
                     key_filter(longer, longer.count()))
+    del rows, sizes
+    _free_files(spark)
 
     texts = docs.select(F.col(id_col), F.monotonically_increasing_id().alias("_row"), F.col(text_col).cast("string").alias("_text"))
     kind = texts.schema[0].dataType.simpleString()
     scored = texts.mapInArrow(functools.partial(_score, common=spark.sparkContext.broadcast(common), longest=len(model.grams)),
                               f"`{id_col}` {kind}, _row bigint, n_tokens bigint, n_common bigint, log double, gain double, rare array<bigint>").checkpoint()
+    _free_files(spark)
     rare = (scored.select("_row", F.explode("rare").alias("key"))
             .join(weights.filter(F.col("n") < least), "key")
             .groupBy("_row").agg(F.count("log").alias("_seen"), F.sum("log").alias("_log"), F.sum("gain").alias("_gain")))
