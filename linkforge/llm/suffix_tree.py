@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from linkforge.llm import flat_text as ft
 from linkforge.llm.key_filter import key_filter, passes
-from linkforge.session import checkpoint_dir
+from linkforge.session import checkpoint_dir, scratch_path
 
 DEPTH = 2
 LEAST_COUNT = 5
@@ -187,6 +187,13 @@ def _score(batches: Iterator[pa.RecordBatch], common: Broadcast, longest: int) -
                 [*batch.schema.names[:2], "n_tokens", "n_common", "log", "gain", "rare"])
 
 
+def _written(table: DataFrame) -> DataFrame:
+    """``table`` as a compressed table in the shared folder, less than half as large as a checkpoint."""
+    path = scratch_path(table.sparkSession, "suffix-tree")
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _free_files(spark) -> None:
     """Spark deletes the shuffle files and checkpoints of finished steps when their objects are
     collected as garbage, which a driver with free memory may put off until disks are full."""
@@ -215,7 +222,7 @@ def fit(docs: DataFrame, text_col: str = "text", depth: int = DEPTH, least_count
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select(F.col(text_col).cast("string").alias("_text"))
-    words = texts.mapInArrow(_count_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    words = texts.mapInArrow(_count_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).transform(_written)
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     last = words.select("key", F.lit(0).cast("bigint").alias("context"), F.col("key").alias("suffix"), "n",
                         F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("chance"), F.lit(0.0).alias("gain"))
@@ -239,7 +246,7 @@ def fit(docs: DataFrame, text_col: str = "text", depth: int = DEPTH, least_count
         own = F.log10((F.col("n") - DISCOUNT) / F.col("follows"))
         last = longer.join(states, "context", "left").select(
             "key", "context", "suffix", "n", F.coalesce(own, "lower").alias("chance"),
-            F.coalesce(own - F.col("rest") - F.col("lower"), F.lit(0.0)).alias("gain")).checkpoint()
+            F.coalesce(own - F.col("rest") - F.col("lower"), F.lit(0.0)).alias("gain")).transform(_written)
         del longer, states, known
         _free_files(spark)
     return SuffixTreeModel([*grams, last.withColumn("rest", F.lit(None).cast("double"))], tokens, distinct)
@@ -272,7 +279,7 @@ def score(docs: DataFrame, model: SuffixTreeModel, id_col: str = "doc_id", text_
     gain = (F.col("gain") + F.coalesce("rest", F.lit(0.0))).alias("gain")
     words = model.grams[0].select("key", "n", F.log10(F.col("n") + 1).alias("log"), gain)
     longer = [g.select("key", "n", F.lit(None).cast("double").alias("log"), gain).filter("gain != 0") for g in model.grams[1:]]
-    weights = functools.reduce(DataFrame.union, longer, words).checkpoint()
+    weights = functools.reduce(DataFrame.union, longer, words).transform(_written)
     sizes = weights.groupBy("n").count().toPandas().sort_values("n", ascending=False)
     fit_in = sizes["n"][sizes["count"].cumsum() <= most_common]
     least = int(fit_in.min()) if len(fit_in) else 1 << 62
