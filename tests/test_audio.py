@@ -153,3 +153,18 @@ def test_resubmissions_and_store_mismatches(spark, tmp_path):
     rows = spark.createDataFrame([(1, "kept.wav"), (2, "lost.wav")], "submission_id bigint, object_name string")
     assert sorted(tuple(r) for r in audio.reconcile_store(files, rows).collect()) == [
         ("lost.wav", 2, None, "row_without_object"), ("stray.wav", None, 4, "object_without_row")]
+
+
+def test_store_paths_resolve_as_spark_resolves_them(spark, tmp_path):
+    """A path without a scheme lies on the default file system, here one that maps /shared to a folder."""
+    conf = spark._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    try:
+        conf.set("fs.viewfs.mounttable.people.link./shared", tmp_path.as_uri())
+        conf.set("fs.defaultFS", "viewfs://people/")
+        accepted = spark.createDataFrame([(1, "a.wav", bytearray(b"made up"))], "submission_id bigint, object_name string, content binary")
+        stored = audio.store_objects(accepted, "/shared/audio")
+    finally:
+        conf.set("fs.defaultFS", before)
+    assert [tuple(r) for r in stored.collect()] == [(1, "a.wav", 7)]
+    assert (tmp_path / "audio" / "a.wav").read_bytes() == b"made up"
