@@ -19,7 +19,7 @@ from __future__ import annotations
 import functools
 import gc
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +46,8 @@ GROUP_TOKENS = 1 << 20
 FILLED = 1 << 21
 #: Contexts with more than this share of all tokens (1,024 at most) are split over all groups.
 HOT_SHARE = 1 / 1024
+#: Texts are scored in so many portions, one after another, as the grams to look up take more disk than the texts.
+PORTIONS = 8
 #: Hash of the token that ends every text.
 END = np.uint64(0x0E4D0E4D0E4D0E4D)
 
@@ -241,6 +243,7 @@ def fit(docs: DataFrame, text_col: str = "text", depth: int = DEPTH, least_count
                   .groupBy("part").applyInArrow(add_up, "key bigint, context bigint, suffix bigint, n bigint")
                   .join(known.select(F.col("key").alias("suffix"), F.col("chance").alias("lower")), "suffix").checkpoint())
         kept.unpersist()
+        _free_files(spark)
         states = _states(longer, known, divergence).checkpoint()
         grams.append(last.join(states.select(F.col("context").alias("key"), "rest"), "key", "left"))
         own = F.log10((F.col("n") - DISCOUNT) / F.col("follows"))
@@ -267,13 +270,14 @@ def _states(longer: DataFrame, known: DataFrame, divergence: float) -> DataFrame
 
 
 def score(docs: DataFrame, model: SuffixTreeModel, id_col: str = "doc_id", text_col: str = "text",
-          most_common: int = MOST_COMMON) -> DataFrame:
+          most_common: int = MOST_COMMON, portions: int = PORTIONS) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_tokens`` (with the end), ``n_known``
     (seen in training), ``base_score`` (log10 probability of the tokens by their
     frequencies alone) and ``score`` (log10 probability by the tree).
 
     A null text is empty. Ids may be null or repeat; other columns are not read.
-    ``most_common`` grams at most are sent to every task; it does not change results.
+    ``most_common`` grams at most are sent to every task, and the disk holds the other grams of
+    one of ``portions`` portions of the texts at a time; neither changes results.
     """
     spark = docs.sparkSession
     gain = (F.col("gain") + F.coalesce("rest", F.lit(0.0))).alias("gain")
@@ -292,16 +296,30 @@ def score(docs: DataFrame, model: SuffixTreeModel, id_col: str = "doc_id", text_
     del rows, sizes
     _free_files(spark)
 
-    texts = docs.select(F.col(id_col), F.monotonically_increasing_id().alias("_row"), F.col(text_col).cast("string").alias("_text"))
-    kind = texts.schema[0].dataType.simpleString()
-    scored = texts.mapInArrow(functools.partial(_score, common=spark.sparkContext.broadcast(common), longest=len(model.grams)),
-                              f"`{id_col}` {kind}, _row bigint, n_tokens bigint, n_common bigint, log double, gain double, rare array<bigint>").checkpoint()
-    _free_files(spark)
-    rare = (scored.select("_row", F.explode("rare").alias("key"))
-            .join(weights.filter(F.col("n") < least), "key")
+    texts = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))
+    find = functools.partial(_score, common=spark.sparkContext.broadcast(common), longest=len(model.grams))
+    others = weights.filter(F.col("n") < least)
+    total = float(np.log10(model.tokens + model.distinct + 1))
+    # Copies of a text differ by id, so that they spread over the portions.
+    portion = F.pmod(F.xxhash64(id_col, "_text"), F.lit(portions))
+    path = scratch_path(spark, "suffix-tree-scores")
+    for i in range(portions):
+        part = _score_portion(texts.filter(portion == i), find, others, total)
+        part.write.mode("append").parquet(path)
+        schema = part.schema
+        del part
+        _free_files(spark)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _score_portion(texts: DataFrame, find: Callable, others: DataFrame, total: float) -> DataFrame:
+    """Scores of some texts (id, text); ``others`` are the grams that tasks don't hold."""
+    id_col, kind = texts.columns[0], texts.schema[0].dataType.simpleString()
+    scored = texts.select(id_col, F.monotonically_increasing_id().alias("_row"), "_text").mapInArrow(
+        find, f"`{id_col}` {kind}, _row bigint, n_tokens bigint, n_common bigint, log double, gain double, rare array<bigint>").checkpoint()
+    rare = (scored.select("_row", F.explode("rare").alias("key")).join(others, "key")
             .groupBy("_row").agg(F.count("log").alias("_seen"), F.sum("log").alias("_log"), F.sum("gain").alias("_gain")))
     none = F.lit(0.0)
-    total = float(np.log10(model.tokens + model.distinct + 1))
     base = F.col("log") + F.coalesce("_log", none) - F.col("n_tokens") * total
     return scored.drop("rare").join(rare, "_row", "left").select(
         id_col, "n_tokens", (F.col("n_common") + F.coalesce("_seen", F.lit(0))).alias("n_known"),

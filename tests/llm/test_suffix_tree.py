@@ -93,3 +93,12 @@ def test_empty_tables(spark):
     docs = rows.documents(spark, ["a b", None])
     assert [r.n_known for r in score(docs, fit(docs.limit(0))).collect()] == [0, 0]
     assert score(docs.limit(0), fit(docs)).count() == 0
+
+
+def test_portions_hold_every_text_once(spark):
+    """Repeated rows, null ids and null texts are scored alike in one portion or many."""
+    docs = rows.documents(spark, phrases(30, 4) + ["a b", None])
+    docs = docs.union(docs.limit(3)).union(docs.limit(2).withColumn("doc_id", F.lit(None).cast("bigint")))
+    model = fit(docs)
+    one, many = (sorted((str(r.doc_id), r.n_tokens, round(r.score, 6)) for r in score(docs, model, most_common=10, portions=p).collect()) for p in (1, 5))
+    assert len(one) == 37 and one == many
