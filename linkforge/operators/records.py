@@ -23,9 +23,9 @@ _PROFILE_INPUTS = ["exp_raw", "ctc_raw", "rate_raw", "status_raw", "verified_raw
 PAYLOAD = ["raw_line_content", "skills", *_PROFILE_INPUTS]
 
 
-def _unify(staged: dict[str, DataFrame]) -> DataFrame:
+def _unify(staged: dict[str, DataFrame], *more: str) -> DataFrame:
     nul = F.lit(None).cast("string")
-    lineage = ["source_system", "source_file", "line_number", "raw_line_content"]
+    lineage = ["source_system", "source_file", "line_number", "raw_line_content", *more]
     a = staged["naukri"].select(
         F.lit(1).alias("rank"), *lineage,
         F.col("raw_candidate_name").alias("name_raw"), F.col("raw_email").alias("email_raw"),
@@ -53,16 +53,17 @@ def _unify(staged: dict[str, DataFrame]) -> DataFrame:
     return a.unionByName(b).unionByName(c)
 
 
-def normalized_records(staged: dict[str, DataFrame]) -> DataFrame:
+def normalized_records(staged: dict[str, DataFrame], *more: str) -> DataFrame:
     """Staged rows of all sources with their normalized values and match keys
     (rank, lineage, name, e, p, city, skills, kn, kc, profile inputs), without
     the global order. Queries that only count or compare identifiers use
-    this directly and skip the ordering and its checkpoint.
+    this directly and skip the ordering and its checkpoint. Columns named in
+    ``more`` are kept.
     """
-    u = _unify(staged)
+    u = _unify(staged, *more)
     name, city = norm_name("name_raw"), norm_city("city_raw")
     u = u.select(
-        "rank", "source_system", "source_file", "line_number", "raw_line_content",
+        "rank", "source_system", "source_file", "line_number", "raw_line_content", *more,
         name.alias("name"),
         F.when(F.col("rank") != 3, norm_email("email_raw")).otherwise(F.lit("")).alias("e"),
         F.when(F.col("rank") != 2, norm_phone("phone_raw")).otherwise(F.lit("")).alias("p"),
