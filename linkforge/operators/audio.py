@@ -142,12 +142,19 @@ def rejects(validation: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def gallery(subs: DataFrame, persons: DataFrame, person_phones: DataFrame) -> DataFrame:
-    """Submissions newest first with the person's name and primary phone(s)."""
+    """Submissions newest first with the person's name and primary phone(s).
+
+    One row per submission and primary phone. Persons with very many submissions
+    are split over tasks.
+    """
+    subs = subs.checkpoint()  # so that uploads are decoded once
+    sent = subs.groupBy("person_id").agg(F.count(F.lit(1)).alias("_n"))
     total = subs.count()
     primary = person_phones.filter(F.col("is_primary")).select(
         "person_id", F.col("phone_number").alias("_pp"))
-    j = (subs.join(persons.select("person_id", "canonical_name", "primary_phone"), "person_id")
-         .join(primary, "person_id", "left"))
+    named = persons.select("person_id", "canonical_name", "primary_phone", F.lit(True).alias("_known"))
+    people = named.join(primary, "person_id", "left").join(sent, "person_id", "left_semi")
+    j = attach_per_key(subs, people, ["person_id"], counts=sent, total=total).filter("_known")
     return j.select(
         "submission_id", "person_id", "canonical_name",
         F.coalesce(F.col("_pp"), F.col("primary_phone"), F.lit("")).alias("phone_number"),

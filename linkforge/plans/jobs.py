@@ -255,8 +255,9 @@ def _violations(spark: SparkSession, warehouse: str, run_id: str) -> DataFrame:
                                 F.lit(cols).alias("column_list"),
                                 F.coalesce("violations", F.lit(0)).alias("violations")))
         if "person_id" in df.columns and t != "persons":
-            orphans = df.join(persons, "person_id", "left_anti").agg(
-                F.count(F.lit(1)).alias("violations"))
+            # Counted per person first, so that a person with very many rows is one row of the join.
+            orphans = (df.groupBy("person_id").agg(F.count(F.lit(1)).alias("n"))
+                       .join(persons, "person_id", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")))
             parts.append(orphans.select(F.lit(t).alias("table_name"),
                                         F.lit("foreign_key").alias("constraint"),
                                         F.lit("person_id").alias("column_list"), "violations"))

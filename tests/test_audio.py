@@ -110,6 +110,23 @@ def test_ingest_rejects_and_gallery_compose(spark, data_dir):
     assert all(g.canonical_name == names[g.person_id] for g in gallery)
 
 
+def test_gallery_phones(spark):
+    """Persons and phones made up for the test: two primary phones, only one on the person, none, and an unknown person."""
+    from linkforge.operators.audio import gallery
+
+    subs = spark.range(40).selectExpr("id AS submission_id", "if(id < 36, 1, id - 34) AS person_id", "'a.wav' AS original_filename",
+                                      "1.5D AS duration_seconds", "-9D AS loudness_db", "timestamp_seconds(id div 2) AS created_at")
+    persons = spark.createDataFrame([(1, "Asha", "91"), (2, "Bina", "92"), (3, "Chetan", None), (4, "Dev", "94")],
+                                    "person_id bigint, canonical_name string, primary_phone string")
+    phones = spark.createDataFrame([(1, "81", True), (1, "82", True), (1, "83", False), (2, "84", False), (4, "85", True)],
+                                   "person_id bigint, phone_number string, is_primary boolean")
+    got = gallery(subs, persons, phones).collect()
+    want = {(i, "Asha", p) for i in range(36) for p in ("81", "82")} | {(36, "Bina", "92"), (37, "Chetan", ""), (38, "Dev", "85")}
+    assert len(got) == len(want) and {(r.submission_id, r.canonical_name, r.phone_number) for r in got} == want
+    assert [r.submission_id for r in got] == sorted((r.submission_id for r in got), reverse=True)
+    assert {r.total_submissions for r in got} == {40}
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
