@@ -17,7 +17,6 @@ every task, and the rest is looked up by a join. Grams are known by 64-bit hashe
 from __future__ import annotations
 
 import functools
-import gc
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 
 from linkforge.llm import flat_text as ft
 from linkforge.llm.key_filter import key_filter, passes
-from linkforge.session import checkpoint_dir, scratch_path
+from linkforge.session import checkpoint_dir, free_files, scratch_path
 
 DEPTH = 2
 LEAST_COUNT = 5
@@ -196,13 +195,6 @@ def _written(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def _free_files(spark) -> None:
-    """Spark deletes the shuffle files and checkpoints of finished steps when their objects are
-    collected as garbage, which a driver with free memory may put off until disks are full."""
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 @dataclass(frozen=True)
 class SuffixTreeModel:
     """The tree as one table of grams per length, words first, and the totals of all words.
@@ -243,7 +235,7 @@ def fit(docs: DataFrame, text_col: str = "text", depth: int = DEPTH, least_count
                   .groupBy("part").applyInArrow(add_up, "key bigint, context bigint, suffix bigint, n bigint")
                   .join(known.select(F.col("key").alias("suffix"), F.col("chance").alias("lower")), "suffix").checkpoint())
         kept.unpersist()
-        _free_files(spark)
+        free_files(spark)
         states = _states(longer, known, divergence).checkpoint()
         grams.append(last.join(states.select(F.col("context").alias("key"), "rest"), "key", "left"))
         own = F.log10((F.col("n") - DISCOUNT) / F.col("follows"))
@@ -251,7 +243,7 @@ def fit(docs: DataFrame, text_col: str = "text", depth: int = DEPTH, least_count
             "key", "context", "suffix", "n", F.coalesce(own, "lower").alias("chance"),
             F.coalesce(own - F.col("rest") - F.col("lower"), F.lit(0.0)).alias("gain")).transform(_written)
         del longer, states, known
-        _free_files(spark)
+        free_files(spark)
     return SuffixTreeModel([*grams, last.withColumn("rest", F.lit(None).cast("double"))], tokens, distinct)
 
 
@@ -294,7 +286,7 @@ def score(docs: DataFrame, model: SuffixTreeModel, id_col: str = "doc_id", text_
     common = Common(keys[order], np.nan_to_num(rows["log"].to_numpy(float))[order], rows["gain"].to_numpy(float)[order],
                     key_filter(longer, longer.count()))
     del rows, sizes
-    _free_files(spark)
+    free_files(spark)
 
     texts = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))
     find = functools.partial(_score, common=spark.sparkContext.broadcast(common), longest=len(model.grams))
@@ -308,7 +300,7 @@ def score(docs: DataFrame, model: SuffixTreeModel, id_col: str = "doc_id", text_
         part.write.mode("append").parquet(path)
         schema = part.schema
         del part
-        _free_files(spark)
+        free_files(spark)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -3,7 +3,9 @@ same mappings as a full run, also when a later delivery blanks a line."""
 
 from __future__ import annotations
 
+import glob
 import os
+import time
 from datetime import datetime
 
 import pytest
@@ -11,6 +13,7 @@ from conftest import LINE_SCHEMA, TABLES, contents
 
 from linkforge.plans import batch, jobs
 from linkforge.plans.published import PublishedLoad
+from linkforge.session import checkpoint_dir, free_files
 
 # Made-up people for the test.
 HEADER = {"naukri": "Full Name,Email,Phone,City,Experience,CTC,Applied,Skills",
