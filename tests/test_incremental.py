@@ -113,3 +113,23 @@ def test_planted_faults_are_reported(spark, tmp_path):
     assert {tuple(r) for r in jobs._violations(spark, warehouse, run).collect()} == {
         ("person_emails", "not_null", "person_id, email_address", 1), ("person_emails", "unique", "person_id, email_address", 2),
         ("person_emails", "foreign_key", "person_id", 1)}
+
+
+def test_files_of_finished_steps_can_be_freed_at_once(spark):
+    folder = checkpoint_dir(spark)
+    held = lambda: {p for p in glob.glob(os.path.join(folder.removeprefix("file:"), "**", "rdd-*"), recursive=True)}
+    before = held()
+    rows = spark.range(10).checkpoint()
+    new = held() - before
+    assert new
+    del rows
+    free_files(spark)
+    until = time.time() + 30
+    while new & held() and time.time() < until:
+        time.sleep(0.2)
+    assert not new & held()
+
+
+def test_tables_differ_if_a_row_is_there_more_often(spark):
+    once, twice = spark.sql("SELECT 1 AS a, null AS b"), spark.sql("SELECT explode(array(1, 1)) AS a, null AS b")
+    assert jobs._same_rows(twice, twice) and not jobs._same_rows(once, twice)
