@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkforge.functions import normalize as N
 from linkforge.functions.delimited import clean_line, split_fields
+from linkforge.operators.staging import classify_lines, staged_rows
 
 
 def _apply(spark, fn, values):
@@ -132,3 +133,10 @@ def test_typed_dates(spark):
     texts = {"24-07-2026": date(2026, 7, 24), "31-02-2026": None, "yesterday": None, "": None, " 7  Jul 2026": date(2026, 7, 7), "0001/1/2": date(1, 1, 2)}
     found = spark.createDataFrame([(t,) for t in texts], "raw string").select("raw", F.to_date(N.iso_date("raw"), "yyyy-MM-dd")).collect()
     assert dict(map(tuple, found)) == texts
+
+
+def test_lines_are_parsed_once_whatever_filters_follow(spark):
+    lines = spark.createDataFrame([("a.csv", 2, 'Asha,"go,sql"')], "file_name string, line_no int, line string").withColumn("landed_at", F.current_timestamp())
+    rows = staged_rows(classify_lines(lines, "gig_workers"), "gig_workers")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
