@@ -42,7 +42,7 @@ class Weights:
 def compare_with_parents(members: DataFrame) -> DataFrame:
     """Every record that another one attracted, with the fields in which the two agree."""
     parents = members.select(F.col("o").alias("_parent"), *[F.col(c).alias(f"_{c}") for c in FIELDS.values()])
-    rows = members.filter(F.col("parent.o") != F.col("o")).select(*NATURAL_KEY, "match_rule_applied", F.col("parent.o").alias("_parent"), *FIELDS.values())
+    rows = members.filter(F.col("parent") != F.col("o")).select(*NATURAL_KEY, "match_rule_applied", F.col("parent").alias("_parent"), *FIELDS.values())
     same = [F.when((F.col(c) != "") & (F.col(f"_{c}") != ""), F.lower(c) == F.lower(f"_{c}")).alias(name) for name, c in FIELDS.items()]
     return attach_per_key(rows, parents, ["_parent"]).select(*NATURAL_KEY, "match_rule_applied", *same)
 
