@@ -13,7 +13,7 @@ from conftest import LINE_SCHEMA, TABLES, contents
 
 from linkforge.plans import batch, jobs
 from linkforge.plans.published import PublishedLoad
-from linkforge.session import checkpoint_dir, free_files
+from linkforge.session import Scratch, checkpoint_dir, free_files
 
 # Made-up people for the test.
 HEADER = {"naukri": "Full Name,Email,Phone,City,Experience,CTC,Applied,Skills",
@@ -133,3 +133,21 @@ def test_files_of_finished_steps_can_be_freed(spark):
 def test_tables_differ_if_a_row_is_there_more_often(spark):
     once, twice = spark.sql("SELECT 1 AS a, null AS b"), spark.sql("SELECT explode(array(1, 1)) AS a, null AS b")
     assert jobs._same_rows(twice, twice) and not jobs._same_rows(once, twice)
+
+
+def test_steps_of_a_job_take_little_disk_and_are_deleted(spark):
+    """Wide rows take less than a quarter of a checkpoint's disk, and none after the job."""
+    size = lambda folder: sum(os.path.getsize(p) for p in glob.glob(os.path.join(folder.removeprefix("file:"), "**", "*"), recursive=True) if os.path.isfile(p))
+    rows = spark.range(20_000).selectExpr("id", "struct(id % 3 AS a, repeat('file', 9) AS b) AS place", "array('x', null) AS c")
+    before = size(checkpoint_dir(spark))
+    checkpoint = rows.checkpoint()
+    full = size(checkpoint_dir(spark)) - before
+    with Scratch(spark) as steps:
+        kept = steps.keep(rows)
+        assert kept.dtypes == rows.dtypes and _same(kept, checkpoint)
+        assert 0 < size(steps.folder) < full / 4
+    assert size(steps.folder) == 0
+
+
+def _same(a, b) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
